@@ -56,8 +56,8 @@ def rank_in_order(
     )
     w_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(
-        *keys,
-        "_blk",
+        *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
+        F.col("_blk").alias("_oblk"),
         F.coalesce(F.sum("_bc").over(w_blocks), F.lit(0)).alias("_oc"),
         F.coalesce(F.sum("_bs").over(w_blocks), F.lit(0)).alias("_os"),
     )
@@ -65,13 +65,14 @@ def rank_in_order(
     local = el.withColumn("_lr", F.row_number().over(w_local)).withColumn(
         "_lc", F.sum("_v").over(w_local.rowsBetween(Window.unboundedPreceding, 0))
     )
-    cond = [local[k].eqNullSafe(offsets[k]) for k in keys] + [local["_blk"] == offsets["_blk"]]
+    cond = [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)]
+    cond.append(F.col("_blk") == F.col("_oblk"))
     return local.join(offsets, on=cond, how="inner").select(
-        *[local[k] for k in keys],
-        local[order],
-        local["_v"],
-        (offsets["_oc"] + local["_lr"]).alias("_rank"),
-        (offsets["_os"] + local["_lc"]).alias("_cum"),
+        *keys,
+        order,
+        "_v",
+        (F.col("_oc") + F.col("_lr")).alias("_rank"),
+        (F.col("_os") + F.col("_lc")).alias("_cum"),
     )
 
 

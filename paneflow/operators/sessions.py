@@ -101,18 +101,22 @@ def gap_sessions(
         F.last("_definite", ignorenulls=True).over(
             w_blk.rowsBetween(Window.unboundedPreceding, -1)
         ),
-    ).select(*keys, "_blk", "_bmin", "_cont", "_inherit")
+    ).select(
+        *[F.col(k).alias(f"_bk{i}") for i, k in enumerate(keys)],
+        F.col("_blk").alias("_bblk"), "_bmin", "_cont", "_inherit",
+    )
 
     # 4. Re-key local sessions by their global start and merge.  Keys are
     # compared null-safely so null key parts still find their block.
-    cond = [local[k].eqNullSafe(blocks[k]) for k in keys] + [local["_blk"] == blocks["_blk"]]
+    cond = [F.col(k).eqNullSafe(F.col(f"_bk{i}")) for i, k in enumerate(keys)]
+    cond.append(F.col("_blk") == F.col("_bblk"))
     joined = local.join(blocks, on=cond, how="inner").select(
-        *[local[k] for k in keys],
-        F.when((local["_ls"] == blocks["_bmin"]) & blocks["_cont"], blocks["_inherit"])
-        .otherwise(local["_ls"])
+        *keys,
+        F.when((F.col("_ls") == F.col("_bmin")) & F.col("_cont"), F.col("_inherit"))
+        .otherwise(F.col("_ls"))
         .alias("_start"),
-        local["_le"],
-        *[local[f"_p_{name}"] for name in measures],
+        "_le",
+        *[f"_p_{name}" for name in measures],
     )
     final = [F.max("_le").alias("_last")]
     for name, (kind, _) in measures.items():
