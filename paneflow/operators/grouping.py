@@ -52,7 +52,7 @@ def cogroup(
     joined = lg.join(rg, on=key, how="full")
 
     def empty_like(name: str, side: DataFrame) -> Column:
-        return F.coalesce(F.col(name), F.array().cast(side.schema[name].dataType))
+        return F.coalesce(F.col(name), F.array().cast(side.schema[name].dataType)).alias(name)
 
     return joined.select(key, empty_like(left_name, lg), empty_like(right_name, rg))
 

@@ -41,7 +41,10 @@ def rows_of_duck(con, sql):
     return sorted((norm(tuple(r)) for r in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_same(df, con, sql):
+def assert_same(df, con, sql, check_names=True):
+    if check_names:
+        names = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+        assert df.columns == names, f"columns differ: spark {df.columns} vs sql {names}"
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     if got != want:
