@@ -51,6 +51,31 @@ DEVICE_TOP_SCHEMA = T.StructType([
 ])
 
 
+# Building blocks of the validity patterns.  A whole line is checked by one
+# anchored regular expression, which Spark evaluates once per row even when
+# the filter is pushed below the projection that splits the fields.
+_WS = r"[ \t\n\r\x0B\f]*"
+_TEXT = r"[^,]*"
+# Integers that fit their column: leading zeros, then at most 9 (int) or 18
+# (bigint) digits, so a value that passes can never overflow its type.
+_INT = _WS + r"[+-]?0*[0-9]{1,9}" + _WS
+_BIGINT = _WS + r"[+-]?0*[0-9]{1,18}" + _WS
+
+
+def _line_pattern(kinds: list[str]) -> str:
+    return "^" + ",".join(kinds) + "$"
+
+
+# Retail line after stripping: four text fields, then four integers.
+STORE_LINE = _line_pattern([_TEXT] * 4 + [_BIGINT] * 4)
+# Game line without its final LF or CRLF: 17 fields, ranks, battle time and
+# epoch seconds integers.
+GAME_LINE = _line_pattern(
+    [_INT if f in ("weapon_rank", "opp_weapon_rank", "battle_time") else _BIGINT if f == "unix_ts" else _TEXT
+     for f in GAME_FIELDS]
+)
+
+
 def payload_text(value: Column | str = "value") -> Column:
     """Message bytes as text.  A cast, unlike ``decode``, never fails on bytes
     that are not valid UTF-8."""
@@ -67,24 +92,16 @@ def with_store_fields(df: DataFrame) -> DataFrame:
     ``category`` are compared as written by the profit jobs); numbers are
     parsed from the trimmed text.
     """
-    parts = F.split(strip_ws(payload_text()), ",", -1)
-    out = df.withColumn("_parts", parts)
-    n = F.size("_parts")
-    valid = n == 8
+    text = strip_ws(payload_text())
+    valid = F.coalesce(text.rlike(STORE_LINE), F.lit(False))
+    out = df.withColumn("valid", valid).withColumn("_parts", F.when(valid, F.split(text, ",", -1)))
+    fields = []
     for i, name in enumerate(STORE_FIELDS):
-        field = F.when(n == 8, F.get(F.col("_parts"), i))
+        field = F.get(F.col("_parts"), i)
         if i >= 4:
-            valid = valid & is_integer_text(field)
-            field = F.when(is_integer_text(field), strip_ws(field).try_cast("bigint"))
-        out = out.withColumn(name, field)
-    valid = valid & F.col("unix_ts").isNotNull()
-    for name in ("pieces", "buy_rate", "sell_price"):
-        valid = valid & F.col(name).isNotNull()
-    return (
-        out.withColumn("valid", F.coalesce(valid, F.lit(False)))
-        .withColumn("event_ts", F.timestamp_seconds("unix_ts"))
-        .drop("_parts")
-    )
+            field = strip_ws(field).try_cast("bigint")
+        fields.append(field.alias(name))
+    return out.select(*df.columns, "valid", *fields).withColumn("event_ts", F.timestamp_seconds("unix_ts"))
 
 
 def with_game_fields(df: DataFrame) -> DataFrame:
@@ -94,23 +111,18 @@ def with_game_fields(df: DataFrame) -> DataFrame:
     ``valid``: exactly 17 fields, ranks, battle_time and unix_ts integers once
     trimmed.  Every text field is trimmed; long names stay whole.
     """
-    text = F.regexp_replace(payload_text(), r"\r?\n\z", "")
-    out = df.withColumn("_parts", F.split(text, ",", -1))
-    n = F.size("_parts")
-    valid = n == 17
+    # Only the last field, an integer that is trimmed anyway, can hold the
+    # final LF or CRLF, so the line is checked and split as it is.
+    text = payload_text()
+    valid = F.coalesce(text.rlike(GAME_LINE), F.lit(False))
+    out = df.withColumn("valid", valid).withColumn("_parts", F.when(valid, F.split(text, ",", -1)))
+    fields = []
     for i, name in enumerate(GAME_FIELDS):
-        raw = F.when(n == 17, F.get(F.col("_parts"), i))
+        field = strip_ws(F.get(F.col("_parts"), i))
         if name in GAME_INT_FIELDS:
-            typed = F.when(is_integer_text(raw), strip_ws(raw).try_cast(GAME_INT_FIELDS[name]))
-            valid = valid & typed.isNotNull()
-            out = out.withColumn(name, typed)
-        else:
-            out = out.withColumn(name, strip_ws(raw))
-    return (
-        out.withColumn("valid", F.coalesce(valid, F.lit(False)))
-        .withColumn("event_ts", F.timestamp_seconds("unix_ts"))
-        .drop("_parts")
-    )
+            field = field.try_cast(GAME_INT_FIELDS[name])
+        fields.append(field.alias(name))
+    return out.select(*df.columns, "valid", *fields).withColumn("event_ts", F.timestamp_seconds("unix_ts"))
 
 
 def with_device_fields(df: DataFrame) -> DataFrame:
