@@ -42,3 +42,22 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def as_messages(df: DataFrame, text=None) -> DataFrame:
+    """One message per row: ``value`` is the UTF-8 bytes of ``text`` (a
+    Column), or of the row's report line when no text is given."""
+    t = text if text is not None else report_line(df)
+    return df.select(F.encode(t, "UTF-8").alias("value"))
+
+
+def write_messages(df: DataFrame, target: str | None, fmt: str = "parquet", options: dict | None = None,
+                   mode: str = "append") -> None:
+    """Publish a ``value`` column to a message sink.  ``fmt`` and
+    ``options`` select the connector (``kafka`` with its servers and topic
+    options, or a file format with ``target`` as folder)."""
+    w = df.select("value").write.format(fmt).mode(mode).options(**(options or {}))
+    if target is None:
+        w.save()
+    else:
+        w.save(target)

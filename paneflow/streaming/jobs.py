@@ -135,3 +135,64 @@ def wait(queries: Sequence[StreamingQuery] | StreamingQuery, timeout_seconds: fl
             q.stop()
         if q.exception() is not None:
             raise q.exception()
+
+
+def publish(
+    messages: DataFrame,
+    checkpoint: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    target: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish a stream's ``value`` column to a message sink: ``fmt`` names
+    the connector (``kafka`` with ``kafka.bootstrap.servers`` and ``topic``
+    options on a cluster that has it; a file format with ``target`` as the
+    folder otherwise)."""
+    w = (
+        messages.select("value").writeStream.format(fmt).outputMode("append")
+        .option("checkpointLocation", checkpoint).options(**(options or {}))
+    )
+    w = _start(w, trigger)
+    return w.start(target) if target else w.start()
+
+
+def late_dropping_windows(
+    sales: DataFrame, delay: str = "0 seconds", length: str = "20 seconds", time_col: str = "event_ts"
+) -> DataFrame:
+    """Profit per category and tumbling window with a watermark of
+    ``delay`` behind the largest event time seen: a window is emitted once,
+    when the watermark passes its end, and sales arriving after that are
+    dropped.  State of closed windows is purged, so it stays bounded."""
+    return (
+        sales.withWatermark(time_col, delay)
+        .groupBy("category", F.window(time_col, length).alias("w"))
+        .agg(F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("messages"))
+        .select("category", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                "profit", "messages")
+    )
+
+
+def session_means(
+    battles: DataFrame,
+    keys: Sequence[str] = ("game_id", "player_id", "weapon"),
+    time_col: str = "event_ts",
+    gap_seconds: int = 30,
+    delay: str = "0 seconds",
+) -> DataFrame:
+    """Mean points per key and gap session on a stream (append mode: a
+    session is emitted once the watermark has passed its end).
+
+    Spark merges two events exactly one gap apart into one session, whereas
+    such a gap must split; the window is therefore built with a gap one
+    microsecond shorter and the microsecond is added back to its end.
+    """
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
+    return (
+        battles.withWatermark(time_col, delay)
+        .groupBy(*keys, F.session_window(time_col, gap).alias("s"))
+        .agg(F.avg("points").alias("avg_points"), F.count(F.lit(1)).alias("battles"))
+        .select(*keys, F.col("s.start").alias("window_start"),
+                (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("window_end"),
+                "avg_points", "battles")
+    )

@@ -100,3 +100,55 @@ def test_device_locations_stream_equals_batch(spark, scratch):
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     bad = spark.read.parquet(paths[2]).count()
     assert bad == device.device_message_rejects(spark, sf_dir("sf0.001")).where("reason = 'bad_json'").count()
+
+
+def test_session_stream_equals_batch(spark, scratch):
+    src = sf_dir("sf0.001")
+    msgs = read_table(spark, src, "game_messages")
+    battles_batch = game.battles(msgs)
+    # Feed the battles in event-time order, then one far-future battle that
+    # closes every session still open.
+    ordered = battles_batch.orderBy("event_ts")
+    feed = os.path.join(scratch, "feed")
+    ordered.write.parquet(feed)
+    last = battles_batch.orderBy(F.col("event_ts").desc()).limit(1).withColumn(
+        "event_ts", F.col("event_ts") + F.expr("INTERVAL 3650 DAYS")).withColumn("game_id", F.lit("flush"))
+    last.write.mode("append").parquet(feed)
+    stream = spark.readStream.schema(ordered.schema).parquet(feed)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    jobs.wait(jobs.append_files(jobs.session_means(stream), out, ckpt))
+    got = spark.read.parquet(out).where("game_id <> 'flush'")
+    want = game.weapon_session_means(battles_batch)
+    cols = ["game_id", "player_id", "weapon", "window_start", "window_end", "battles"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_publish_encoded_messages(spark, scratch):
+    from paneflow.sources import sinks
+
+    sessions = game.weapon_session_messages(spark, sf_dir("sf0.001"))
+    out = os.path.join(scratch, "msgs")
+    sinks.write_messages(sinks.as_messages(sessions, F.col("message")), out)
+    got = sorted(bytes(r.value).decode("utf-8") for r in spark.read.parquet(out).collect())
+    assert got == sorted(r.message for r in sessions.collect())
+    assert all(m.endswith(" average battle points ") for m in got)
+
+
+def test_late_rows_dropped_by_watermark(spark, scratch):
+    import datetime as dt
+
+    # Made-up sales: the one at 3 s arrives after later sales have moved the
+    # watermark past its window, so it is dropped.  Spark filters late rows
+    # with the watermark of the previous batch, hence the two later sales.
+    base = dt.datetime(2026, 3, 2)
+    rows = [("Groceries", base + dt.timedelta(seconds=s), p)
+            for s, p in [(1, 5), (2, 7), (45, 1), (46, 1), (3, 100), (90, 1)]]
+    feed = os.path.join(scratch, "feed")
+    for i, r in enumerate(rows):
+        spark.createDataFrame([r], "category string, event_ts timestamp, profit long").write.parquet(f"{feed}/{i:02d}")
+    stream = spark.readStream.schema("category string, event_ts timestamp, profit long") \
+        .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(feed)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    jobs.wait(jobs.append_files(jobs.late_dropping_windows(stream), out, ckpt))
+    got = {(r.window_start.second, r.profit) for r in spark.read.parquet(out).collect()}
+    assert (0, 12) in got and (0, 112) not in got and (40, 2) in got
