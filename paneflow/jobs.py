@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "restaurant_daily_orders": _job(food.restaurant_daily_orders),
     "food_order_duplicates": _job(food.food_order_duplicates),
     "game_messages_parsed": _job(game.game_messages_parsed),
+    "game_message_rejects": _job(game.game_message_rejects),
     "battle_points": _job(game.battle_points),
     "player_scores": _job(game.player_scores),
     "team_scores": _job(game.team_scores),
@@ -79,6 +80,7 @@ JOBS: dict[str, Job] = {
     "device_latest_positions": _job(device.device_latest_positions),
     "device_dwell_sessions": _job(device.device_dwell_sessions),
     "store_messages_parsed": _job(retail.store_messages_parsed),
+    "store_message_rejects": _job(retail.store_message_rejects),
     "retail_profit_tumbling": _job(retail.retail_profit_tumbling),
     "retail_profit_sliding": _job(retail.retail_profit_sliding),
     "retail_profit_sessions": _job(retail.retail_profit_sessions),

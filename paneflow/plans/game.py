@@ -149,6 +149,11 @@ def game_messages_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_rows(_messages(spark, base_dir))
 
 
+def game_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Game feed messages that do not parse, with their raw text."""
+    return quarantine(_messages(spark, base_dir))
+
+
 def battle_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return battles(_messages(spark, base_dir)).select("seq", "game_id", "player_id", "weapon", "points")
 
@@ -230,6 +235,10 @@ WHERE len(p) = 17 AND {is_int(_field(6))} AND {is_int(_field(13))} AND {is_int(_
   AND TRY_CAST({strip(_field(15))} AS INT) IS NOT NULL AND TRY_CAST({strip(_field(16))} AS BIGINT) IS NOT NULL
 """
 
+GAME_MESSAGE_REJECTS_SQL = f"""
+SELECT seq, decode(value) AS raw FROM game_messages WHERE seq NOT IN (SELECT seq FROM ({GAME_BATTLES_SQL}))
+"""
+
 GAME_MESSAGES_PARSED_SQL = f"""
 SELECT seq, game_id, player_id, player_name, team_id, team_name, weapon, weapon_rank, map_location,
        opp_player_id, opp_player_name, opp_team_id, opp_team_name, opp_weapon, opp_weapon_rank, opp_map_location,

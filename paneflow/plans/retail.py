@@ -285,6 +285,11 @@ def store_messages_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_rows(_messages(spark, base_dir))
 
 
+def store_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales feed messages that do not parse, with their raw text."""
+    return quarantine(_messages(spark, base_dir))
+
+
 def retail_profit_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     return windowed_profit(profit_sales(_messages(spark, base_dir)))
 
@@ -361,6 +366,10 @@ SELECT seq, {strip('store_id')} AS store_id, {strip('city')} AS city, {strip('pr
 FROM ({STORE_SALES_SQL})
 """
 
+STORE_MESSAGE_REJECTS_SQL = f"""
+SELECT seq, decode(value) AS raw FROM store_messages WHERE seq NOT IN (SELECT seq FROM ({STORE_SALES_SQL}))
+"""
+
 RETAIL_PROFIT_TUMBLING_SQL = f"""
 SELECT category, time_bucket(INTERVAL 20 SECOND, event_ts) AS window_start,
        time_bucket(INTERVAL 20 SECOND, event_ts) + INTERVAL 20 SECOND AS window_end, sum(profit)::BIGINT AS profit
