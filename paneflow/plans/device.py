@@ -68,9 +68,13 @@ def hourly_occupancy(messages: DataFrame) -> DataFrame:
     )
 
 
-def hourly_occupancy_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def hourly_occupancy_approx(messages: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Updates and approximate distinct devices per location and hour from
+    HyperLogLog sketches (about 0.8 % relative error at ``lg_k`` 14) merged
+    across tasks."""
     return located(messages).groupBy("locationid", _hour()).agg(
-        F.count(F.lit(1)).alias("updates"), F.approx_count_distinct("device", rsd).alias("devices_approx")
+        F.count(F.lit(1)).alias("updates"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("device", lg_k)).alias("devices_approx"),
     )
 
 

@@ -116,12 +116,18 @@ def time_quantiles(b: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def players_per_hour(b: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Battles and approximate distinct players per UTC hour (HyperLogLog++
-    sketches merged across tasks)."""
+# HyperLogLog sketch size (log2 of the register count): a relative standard
+# error of about 0.8 %.  Sketches stay small (a list of hashes) while a group
+# has few distinct values and never exceed 2**14 four-bit registers.
+HLL_LG_K = 14
+
+
+def players_per_hour(b: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Battles and approximate distinct players per UTC hour, from
+    HyperLogLog sketches built inside each task and merged per hour."""
     return b.groupBy(F.date_trunc("hour", "event_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("battles"),
-        F.approx_count_distinct("player_id", rsd).alias("players_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_k)).alias("players_approx"),
     )
 
 

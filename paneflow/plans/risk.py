@@ -89,7 +89,7 @@ def customer_features(cards: DataFrame) -> DataFrame:
     return filled.withColumn("split", split)
 
 
-def fit(features: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> PipelineModel:
+def fit(features: DataFrame, reg_param: float = 0.01, max_iter: int = 30) -> PipelineModel:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
