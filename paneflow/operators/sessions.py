@@ -10,11 +10,15 @@ each key is cut into fixed time blocks:
 
 1. events are sessionised inside each (key, block) -- a bounded sort;
 2. the local sessions are aggregated (mergeable measures only);
-3. a small per-(key, block) summary decides, with one ordered pass per key
-   over blocks (not events), whether a block's first session continues the
-   previous block's last one and, if so, which session start it inherits;
+3. the first local session of every block -- one row per block -- is
+   ordered per key (blocks, not events) to decide whether it continues the
+   previous block's last session and, if so, which session start it
+   inherits;
 4. local sessions are re-keyed by their global start and merged.
 
+Both halves of step 3 read the same shuffled events, so Spark reuses that
+exchange instead of recomputing it.
+
 The result is exact for any block size; the block size only bounds the work
 of one task.
 """
@@ -66,58 +70,52 @@ def gap_sessions(
     ev = df.select(*[F.col(k) for k in keys], *inputs).where(F.col("_t").isNotNull())
     ev = ev.withColumn("_blk", F.floor(F.col("_t") / F.lit(block_us)))
 
-    # 1. Sessions inside each (key, block): a bounded sort per block.
+    # 1. Sessions inside each (key, block): a bounded sort per block.  The
+    # facts about the whole block come from window aggregates over the same
+    # partition, so they need no second pass over the events.
     w_local = Window.partitionBy(*keys, "_blk").orderBy("_t")
+    w_block = Window.partitionBy(*keys, "_blk")
     prev = F.lag("_t").over(w_local)
     opens = F.when(prev.isNull() | (F.col("_t") - prev >= gap_us), 1).otherwise(0)
     ev = ev.withColumn("_open", opens).withColumn(
         "_lid", F.sum("_open").over(w_local.rowsBetween(Window.unboundedPreceding, 0))
     )
+    ev = ev.select(
+        "*",
+        F.sum("_open").over(w_block).alias("_n"),
+        F.min("_t").over(w_block).alias("_bmin"),
+        F.max("_t").over(w_block).alias("_bmax"),
+        F.max(F.when(F.col("_open") == 1, F.col("_t"))).over(w_block).alias("_blast"),
+    )
 
-    # 2. Local sessions with partial measures.
+    # 2. Local sessions with partial measures (same partitioning: no shuffle).
     partial = [F.min("_t").alias("_ls"), F.max("_t").alias("_le")]
     for name, (kind, _) in measures.items():
         if kind == "count":
             partial.append(F.count(F.lit(1)).alias(f"_p_{name}"))
         else:
             partial.append(_MERGE[kind](f"_m_{name}").alias(f"_p_{name}"))
-    local = ev.groupBy(*keys, "_blk", "_lid").agg(*partial)
-
-    # 3. Per-block summary and the start each block's first session inherits.
-    blocks = local.groupBy(*keys, "_blk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_ls").alias("_bmin"),
-        F.max("_le").alias("_bmax"),
-        F.max("_ls").alias("_blast"),
-    )
+    local = ev.groupBy(*keys, "_blk", "_lid", "_n", "_bmin", "_bmax", "_blast").agg(*partial)
+    carried = [*keys, "_le", *[f"_p_{name}" for name in measures]]
+
+    # 3. Only the first local session of a block can continue the previous
+    # block's last session.  One row per block is ordered per key (a table
+    # the size of the number of blocks) to find the start it inherits.
     w_blk = Window.partitionBy(*keys).orderBy("_blk")
-    prev_max = F.lag("_bmax").over(w_blk)
-    blocks = blocks.withColumn(
-        "_cont", F.coalesce(F.col("_bmin") - prev_max < gap_us, F.lit(False))
-    ).withColumn(
-        "_definite", F.when((F.col("_n") > 1) | ~F.col("_cont"), F.col("_blast"))
-    ).withColumn(
-        "_inherit",
-        F.last("_definite", ignorenulls=True).over(
-            w_blk.rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select(
-        *[F.col(k).alias(f"_bk{i}") for i, k in enumerate(keys)],
-        F.col("_blk").alias("_bblk"), "_bmin", "_cont", "_inherit",
+    firsts = (
+        local.where(F.col("_lid") == 1)
+        .withColumn("_cont", F.coalesce(F.col("_bmin") - F.lag("_bmax").over(w_blk) < gap_us, F.lit(False)))
+        .withColumn("_definite", F.when((F.col("_n") > 1) | ~F.col("_cont"), F.col("_blast")))
+        .withColumn(
+            "_inherit",
+            F.last("_definite", ignorenulls=True).over(w_blk.rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        .select(F.when(F.col("_cont"), F.col("_inherit")).otherwise(F.col("_ls")).alias("_start"), *carried)
     )
+    rest = local.where(F.col("_lid") > 1).select(F.col("_ls").alias("_start"), *carried)
 
-    # 4. Re-key local sessions by their global start and merge.  Keys are
-    # compared null-safely so null key parts still find their block.
-    cond = [F.col(k).eqNullSafe(F.col(f"_bk{i}")) for i, k in enumerate(keys)]
-    cond.append(F.col("_blk") == F.col("_bblk"))
-    joined = local.join(blocks, on=cond, how="inner").select(
-        *keys,
-        F.when((F.col("_ls") == F.col("_bmin")) & F.col("_cont"), F.col("_inherit"))
-        .otherwise(F.col("_ls"))
-        .alias("_start"),
-        "_le",
-        *[f"_p_{name}" for name in measures],
-    )
+    # 4. Merge local sessions by their global start.
+    joined = firsts.unionByName(rest)
     final = [F.max("_le").alias("_last")]
     for name, (kind, _) in measures.items():
         merge = F.sum if kind == "count" else _MERGE[kind]
