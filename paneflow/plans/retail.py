@@ -88,17 +88,14 @@ def session_profit(sales: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 def first_delay_profit(sales: DataFrame, delay_seconds: int = FIRST_DELAY_SECONDS, length: str = TUMBLING) -> DataFrame:
     """One pane per category and window holding the sales that arrived less
     than ``delay_seconds`` after the window's first arrival; later sales of
-    the window are lost.  The first arrival per window is a partial
-    aggregate joined back on the window key."""
+    the window are lost.  The first arrival is a window aggregate over one
+    category and event-time window -- a group bounded by the window's length
+    -- and the pane total is aggregated on the same partitioning."""
     keyed = sales.select("category", F.window("event_ts", length).alias("w"), "arrival_ts", "profit")
-    first = keyed.groupBy("category", "w").agg(F.min("arrival_ts").alias("_first"))
-    closes = first.select(
-        F.col("category").alias("_c"), F.col("w").alias("_w"),
-        (F.col("_first") + F.make_dt_interval(secs=F.lit(delay_seconds))).alias("_close"),
+    first = F.min("arrival_ts").over(Window.partitionBy("category", "w"))
+    kept = keyed.withColumn("_first", first).where(
+        F.col("arrival_ts") < F.col("_first") + F.make_dt_interval(secs=F.lit(delay_seconds))
     )
-    kept = keyed.join(
-        closes, (keyed["category"] == closes["_c"]) & (keyed["w"] == closes["_w"]), "inner"
-    ).where(F.col("arrival_ts") < F.col("_close"))
     return kept.groupBy("category", "w").agg(
         F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("messages")
     ).select(
