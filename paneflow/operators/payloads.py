@@ -29,4 +29,3 @@ def repeated_payloads(messages: DataFrame, value: str = "value", order: str = "s
         .agg(F.count(F.lit(1)).alias("copies"), F.min(order).alias("first_seq"))
         .where(F.col("copies") > 1)
     )
-

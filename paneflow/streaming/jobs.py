@@ -196,3 +196,56 @@ def session_means(
                 (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("window_end"),
                 "avg_points", "battles")
     )
+
+
+def every_n_panes(
+    events: DataFrame, key: str, order: str, value: str, n: int, accumulating: bool, total: str = "profit"
+) -> DataFrame:
+    """Streaming count panes over each key's events in ``order``: after
+    every ``n``-th event emit ``(key, pane_index, total)`` -- the sum of the
+    last ``n`` events (discarding) or of all events so far (accumulating).
+
+    State per key is three numbers (events seen, running total, total of
+    the open group), restored from the checkpoint after a restart.  Within a
+    micro-batch a key's events are sorted by ``order``; events of later
+    batches are taken to follow those of earlier ones, as message numbers
+    do.  The work per key and batch is bounded by the trigger's size.
+    """
+    import numpy as np
+
+    out_schema = T.StructType([
+        T.StructField(key, T.StringType()),
+        T.StructField("pane_index", T.LongType()),
+        T.StructField(total, T.LongType()),
+    ])
+    state_schema = T.StructType([
+        T.StructField("seen", T.LongType()),
+        T.StructField("running", T.LongType()),
+        T.StructField("open_sum", T.LongType()),
+    ])
+
+    def step(k, chunks, state):
+        seen, running, open_sum = state.get if state.exists else (0, 0, 0)
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        vals = pdf[value].to_numpy(dtype=np.int64)
+        pos = seen + np.arange(1, len(vals) + 1)
+        cum = running + np.cumsum(vals)
+        full = pos % n == 0
+        ends = cum[full]
+        last_end = running - open_sum  # running total at the last completed group
+        if accumulating:
+            emitted = ends
+        else:
+            emitted = ends - np.concatenate(([last_end], ends[:-1]))
+        if len(ends):
+            last_end = int(ends[-1])
+        if len(vals):
+            seen, running = int(pos[-1]), int(cum[-1])
+        state.update((seen, running, running - last_end))
+        panes = pos[full] // n
+        if len(panes):
+            yield pd.DataFrame({key: [k[0]] * len(panes), "pane_index": panes.astype("int64"), total: emitted.astype("int64")})
+
+    return events.select(key, order, value).groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )

@@ -119,4 +119,3 @@ def test_exact_gap_splits_and_null_keys(spark):
         for r in gap_sessions(df, ["k"], "ts", 30, block_seconds=10).collect()
     )
     assert got == [("", 0, 5), ("x", 0, 29), ("y", 0, 0), ("y", 30, 30)]
-
