@@ -146,40 +146,49 @@ def attendance_departments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regular_employees(spark: SparkSession, base_dir: str, threshold: int = 30) -> DataFrame:
+    """Accounts and HR names with more than ``threshold`` attendance lines, labelled as regular employees."""
     return regular(read_table(spark, base_dir, "attendance"), threshold=threshold)
 
 
 def employee_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per employee id with its attendance lines and its contact lines as sorted lists."""
     return locations_by_employee(
         read_table(spark, base_dir, "attendance"), read_table(spark, base_dir, "staff_contacts")
     )
 
 
 def attendance_excluding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts lines per (id, name) for names of 3-10 characters, leaving out listed ids."""
     return excluding(read_table(spark, base_dir, "attendance"), read_table(spark, base_dir, "excluded_staff"))
 
 
 def route_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every attendance name with its route: starts with A, short (at most 4 characters) or long."""
     return routes(read_table(spark, base_dir, "attendance"))
 
 
 def attendance_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attendance lines failing validation (blank name, missing department number, bad day), with the reason."""
     return with_reject_reason(read_table(spark, base_dir, "attendance")).where(F.col("reason").isNotNull())
 
 
 def daily_attendance_by_dept(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees present and lines per day and normalised department."""
     return daily_by_dept(read_table(spark, base_dir, "attendance"))
 
 
 def employee_attendance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per employee id: lines, distinct days present, first and last day, repeated lines."""
     return summary_by_employee(read_table(spark, base_dir, "attendance"))
 
 
 def unmatched_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employee ids found only in attendance or only in the contact list."""
     return unmatched(read_table(spark, base_dir, "attendance"), read_table(spark, base_dir, "staff_contacts"))
 
 
 def duplicate_attendance_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attendance lines occurring more than once, with their number of copies."""
     return duplicate_rows(read_table(spark, base_dir, "attendance"), ATTENDANCE_FIELDS)
 
 

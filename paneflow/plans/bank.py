@@ -192,14 +192,17 @@ def _loans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def card_defaulters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card customers with penalty points (limit reached, or less than 70 % repaid)."""
     return card_penalties(_cards(spark, base_dir))
 
 
 def card_fraud_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card penalty points where the limit rules apply only to spend exactly at the limit."""
     return card_penalties(_cards(spark, base_dir), limit_rule="exact", points="fraud_points")
 
 
 def medical_loan_defaulters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with three or more late medical-loan payments."""
     return (
         loan_findings(_loans(spark, base_dir).where(strip_ws("loan_type") == MEDICAL))
         .drop("loan_type")
@@ -207,6 +210,7 @@ def medical_loan_defaulters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def personal_loan_defaulters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with more than four missed personal-loan months, or a run of more than two."""
     return (
         loan_findings(_loans(spark, base_dir).where(strip_ws("loan_type") == PERSONAL))
         .drop("loan_type")
@@ -223,30 +227,37 @@ def personal_loan_defaulters_strict(spark: SparkSession, base_dir: str) -> DataF
 
 
 def loan_defaulters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Medical and personal loan defaulters in one list, one row per customer, name and loan type."""
     return loan_findings(_loans(spark, base_dir))
 
 
 def defaulter_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card and loan findings side by side per customer id, for anyone with either."""
     return report(_cards(spark, base_dir), _loans(spark, base_dir))
 
 
 def personal_loan_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per personal loan: sorted months paid, months missed and the longest unpaid run."""
     return personal_gaps(_loans(spark, base_dir))
 
 
 def customer_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer ids carrying more than one name across card and loan lines."""
     return name_conflicts(_cards(spark, base_dir), _loans(spark, base_dir))
 
 
 def loan_payment_delays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, late lines and mean lateness per loan type and due month."""
     return payment_delays(_loans(spark, base_dir))
 
 
 def card_utilisation_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statements, customers, spend, at-limit and short-paid lines per card type."""
     return utilisation_by_type(_cards(spark, base_dir))
 
 
 def bank_input_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card and loan lines the defaulter rules cannot use, with the reason."""
     return input_rejects(_cards(spark, base_dir), _loans(spark, base_dir))
 
 

@@ -159,26 +159,32 @@ def device_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_locations_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flattened location updates with redelivered messages (identical bytes) written once."""
     return flattened(_messages(spark, base_dir).dropDuplicates(["value"]))
 
 
 def device_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device messages that are not JSON objects or lack a location or MAC, with the reason."""
     return rejects(_messages(spark, base_dir))
 
 
 def device_hourly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct devices and updates per location and hour."""
     return hourly_occupancy(_messages(spark, base_dir))
 
 
 def device_occupancy_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct devices (HyperLogLog sketch) and exact updates per location and hour."""
     return hourly_occupancy_approx(_messages(spark, base_dir))
 
 
 def device_latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest known position of every device."""
     return latest_positions(located(_messages(spark, base_dir))).select(*POSITION_COLUMNS)
 
 
 def device_dwell_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits of each device to each location, split by five minutes without updates."""
     return visits(_messages(spark, base_dir))
 
 

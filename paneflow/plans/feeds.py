@@ -21,6 +21,7 @@ FEEDS = ("store_messages", "game_messages", "device_messages")
 
 
 def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payloads delivered more than once on each message feed, with copies and first message number."""
     parts = [
         repeated_payloads(read_table(spark, base_dir, feed)).select(F.lit(feed).alias("stream"), "*")
         for feed in FEEDS

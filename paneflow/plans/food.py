@@ -104,14 +104,17 @@ def append_to_path(df: DataFrame, path: str) -> None:
 
 
 def clean_food_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Food-order export lower-cased and stripped of ``?``, ``%`` and ``&``, with the ingestion date."""
     return cleansed(read_table(spark, base_dir, "food_orders"))
 
 
 def restaurant_daily_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, deliveries, revenue and mean rating per restaurant and day."""
     return daily_by_restaurant(read_table(spark, base_dir, "food_orders"))
 
 
 def food_order_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order ids on more than one export row, with copies and distinct rows."""
     return duplicated_orders(read_table(spark, base_dir, "food_orders"))
 
 

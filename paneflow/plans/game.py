@@ -152,6 +152,7 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def game_messages_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid battle messages as typed rows."""
     return typed_rows(_messages(spark, base_dir))
 
 
@@ -161,51 +162,63 @@ def game_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def battle_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points of every valid battle."""
     return battles(_messages(spark, base_dir)).select("seq", "game_id", "player_id", "weapon", "points")
 
 
 def player_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running battle count per player, emitted after every tenth battle."""
     return count_panes(battles(_messages(spark, base_dir)), ["player_id"], PANE_EVERY)
 
 
 def team_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running battle count per team, emitted after every tenth battle."""
     return count_panes(battles(_messages(spark, base_dir)), ["team_id"], PANE_EVERY)
 
 
 def weapon_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean battle points per game, player and weapon in 30-second gap sessions of payload time."""
     return weapon_session_means(battles(_messages(spark, base_dir)))
 
 
 def weapon_sessions_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weapon sessions timed by message arrival instead of payload time."""
     return weapon_session_means(battles(_messages(spark, base_dir)), time_col="arrival_ts")
 
 
 def weapon_session_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each weapon session rendered as the text message the feed publishes."""
     s = weapon_sessions(spark, base_dir)
     return s.select("game_id", "player_id", "weapon", "window_start", session_message(s).alias("message"))
 
 
 def mean_points_per_weapon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Battles and mean battle points per weapon."""
     return per_weapon(battles(_messages(spark, base_dir)))
 
 
 def player_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player: battles, games, play sessions and total points."""
     return per_player(battles(_messages(spark, base_dir)))
 
 
 def team_game_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Battles, players and total points per team and game."""
     return per_team_game(battles(_messages(spark, base_dir)))
 
 
 def battle_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile battle time per weapon."""
     return time_quantiles(battles(_messages(spark, base_dir)))
 
 
 def approx_distinct_players_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Battles and approximate distinct players per hour."""
     return players_per_hour(battles(_messages(spark, base_dir)))
 
 
 def top_players_by_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten players with the most battle points."""
     return top_players(battles(_messages(spark, base_dir)))
 
 

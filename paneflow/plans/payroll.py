@@ -22,10 +22,12 @@ def totals_by_employee(payroll: DataFrame) -> DataFrame:
 
 
 def salary_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean salary over all payroll lines, NaN when there is none."""
     return mean_of(read_table(spark, base_dir, "payroll"), "salary", "mean_salary")
 
 
 def salary_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total salary per (id, name) as written."""
     return totals_by_employee(read_table(spark, base_dir, "payroll"))
 
 

@@ -279,6 +279,7 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_messages_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid sales messages as typed rows."""
     return typed_rows(_messages(spark, base_dir))
 
 
@@ -288,38 +289,47 @@ def store_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def retail_profit_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mumbai and Bangalore profit per category in 20-second event-time windows."""
     return windowed_profit(profit_sales(_messages(spark, base_dir)))
 
 
 def retail_profit_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit per category in 30-second windows sliding every 10 seconds."""
     return windowed_profit(profit_sales(_messages(spark, base_dir)), length=SLIDING_LENGTH, every=SLIDING_EVERY)
 
 
 def retail_profit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit per category in sessions closed by 25 seconds without sales."""
     return session_profit(profit_sales(_messages(spark, base_dir)))
 
 
 def retail_profit_every_five(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit per category over each successive five sales (discarding panes)."""
     return every_n_discarding(profit_sales(_messages(spark, base_dir)), ["category"], "seq", "profit", PANE_EVERY, "profit")
 
 
 def retail_profit_every_five_accumulating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running profit per category, emitted after every fifth sale."""
     return every_n_accumulating(profit_sales(_messages(spark, base_dir)), ["category"], "seq", "profit", PANE_EVERY, "profit")
 
 
 def retail_profit_first_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit per category and window from sales arriving within 10 s of the window's first arrival."""
     return first_delay_profit(profit_sales(_messages(spark, base_dir)))
 
 
 def retail_profit_late_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit per category and window without the sales processed after the watermark passed the window."""
     return on_time_profit(profit_sales(_messages(spark, base_dir)))
 
 
 def retail_profit_panes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Early, on-time and late profit panes per category and 20-second window."""
     return pane_profit(profit_sales(_messages(spark, base_dir)))
 
 
 def retail_profit_by_publish_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit per category in 20-second windows of the sender's publish time (arrival when absent)."""
     sales = profit_sales(_messages(spark, base_dir)).withColumn(
         "publish_or_arrival", F.coalesce("publish_ts", "arrival_ts")
     )
@@ -327,14 +337,17 @@ def retail_profit_by_publish_time(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def retail_profit_by_store_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily messages, pieces, revenue, cost and profit per store, city and category."""
     return by_store_day(_messages(spark, base_dir))
 
 
 def retail_loss_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales below buying rate, counted and totalled per category."""
     return losses(_messages(spark, base_dir))
 
 
 def store_message_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages, late messages and the largest delivery lag per event hour."""
     return lateness_by_hour(_messages(spark, base_dir))
 
 

@@ -38,10 +38,12 @@ def top_words(docs: DataFrame, k: int = 100, text: str = "text") -> DataFrame:
 
 
 def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every word of the corpus."""
     return count_words(read_table(spark, base_dir, "documents"))
 
 
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred most frequent words of the corpus, ranked."""
     return top_words(read_table(spark, base_dir, "documents"))
 
 
