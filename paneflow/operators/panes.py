@@ -23,15 +23,25 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 20
 
 
-def count_panes(df: DataFrame, keys: Sequence[str], n: int, score: str = "score") -> DataFrame:
+def count_panes(
+    df: DataFrame, keys: Sequence[str], n: int, score: str = "score", chunk: int = DEFAULT_BLOCK
+) -> DataFrame:
     """Accumulating count panes: after every ``n``-th element of a key, a row
     ``(keys, pane_index=k, score=n*k)``.  Only counts matter, so no ordering
     or sort is needed: count per key (partially aggregated before the
-    shuffle), then emit one row per completed multiple of ``n``."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    panes = counts.where(F.col("_c") >= n).select(
-        *keys, F.explode(F.sequence(F.lit(1).cast("bigint"), F.floor(F.col("_c") / n).cast("bigint"))).alias("pane_index")
-    )
+    shuffle), then emit one row per completed multiple of ``n``.  A key's
+    panes are cut into ranges of ``chunk`` panes that are spread over tasks
+    before they are expanded, so a key with a large share of the events does
+    not expand all of its panes in one task."""
+    keys = list(keys)
+    counts = df.groupBy(*keys).agg(F.floor(F.count(F.lit(1)) / n).cast("bigint").alias("_panes"))
+    ranges = counts.where(F.col("_panes") > 0).select(
+        *keys, "_panes",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_panes") - 1) / chunk).cast("bigint"))).alias("_c"),
+    ).repartition(*[F.col(k) for k in keys], F.col("_c"))
+    lo = F.col("_c") * chunk + 1
+    hi = F.least((F.col("_c") + 1) * chunk, F.col("_panes"))
+    panes = ranges.select(*keys, F.explode(F.sequence(lo, hi)).alias("pane_index"))
     return panes.select(*keys, "pane_index", (F.col("pane_index") * n).cast("bigint").alias(score))
 
 

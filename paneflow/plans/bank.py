@@ -101,10 +101,13 @@ def loan_findings(loans: DataFrame, late_at_least: int = 3, total_over: int = 4,
     lines = _loan_lines(loans).where(F.col("loan_type").isin(MEDICAL, PERSONAL))
     medical = F.col("loan_type") == MEDICAL
     month = F.when(~medical, F.month("paid"))
+    # Repeated months add zero-length gaps only, so the longest gap depends
+    # on the distinct months alone: a set of at most twelve values per
+    # customer, merged inside each task, however many lines a customer has.
     agg = lines.groupBy("customer_id", "name", "loan_type").agg(
         F.count_if(medical & F.col("due").isNotNull() & (F.col("paid") > F.col("due"))).alias("_late"),
         F.count(month).alias("_paid"),
-        F.array_sort(F.collect_list(month)).alias("_months"),
+        F.array_sort(F.collect_set(month)).alias("_months"),
     )
     missed = (
         F.when(F.col("loan_type") == MEDICAL, F.when(F.col("_late") >= late_at_least, F.col("_late")))

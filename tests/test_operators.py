@@ -82,10 +82,12 @@ def test_every_n_panes_match_brute_force(spark, rows, n, block):
 
 
 @SETTINGS
-@given(rows=events, n=st.sampled_from([2, 10]))
-def test_count_panes_match_brute_force(spark, rows, n):
+@given(rows=events, n=st.sampled_from([1, 2, 10]), chunk=st.sampled_from([1, 3, 1 << 20]))
+def test_count_panes_match_brute_force(spark, rows, n, chunk):
     df = spark.createDataFrame([(k,) for k, _, _ in rows], "k string")
-    got = {(r.k, r.pane_index, r.score) for r in count_panes(df, ["k"], n).collect()}
+    got = [(r.k, r.pane_index, r.score) for r in count_panes(df, ["k"], n, chunk=chunk).collect()]
+    assert len(got) == len(set(got))
+    got = set(got)
     counts = Counter(k for k, _, _ in rows)
     assert got == {(k, p, p * n) for k, c in counts.items() for p in range(1, c // n + 1)}
 
