@@ -33,49 +33,22 @@ GAME_INT_FIELDS = {"weapon_rank": "int", "opp_weapon_rank": "int", "battle_time"
 LOCATION_UPDATE = "DEVICE_LOCATION_UPDATE"
 
 # Only the parts of a device event the location jobs read.  Field names are
-# matched case-sensitively, as they appear in the payload.
-DEVICE_UPDATE_SCHEMA = T.StructType([
-    T.StructField("device", T.StructType([T.StructField("macAddress", T.StringType())])),
-    T.StructField("location", T.StructType([T.StructField("locationId", T.StringType())])),
-    T.StructField("lastSeen", T.LongType()),
-    T.StructField("xPos", T.DoubleType()),
-    T.StructField("yPos", T.DoubleType()),
-    T.StructField("confidenceFactor", T.DoubleType()),
-])
-# Top level kept as text so a field of an unexpected type cannot make a
-# well-formed message look corrupt; typed parsing happens one level down.
-DEVICE_TOP_SCHEMA = T.StructType([
+# matched case-sensitively, as they appear in the payload.  The top-level
+# record time is read as text (an integer check follows), and a nested field
+# of an unexpected type becomes null without affecting its neighbours.
+DEVICE_SCHEMA = T.StructType([
     T.StructField("eventType", T.StringType()),
     T.StructField("recordTimestamp", T.StringType()),
-    T.StructField("deviceLocationUpdate", T.StringType()),
+    T.StructField("deviceLocationUpdate", T.StructType([
+        T.StructField("device", T.StructType([T.StructField("macAddress", T.StringType())])),
+        T.StructField("location", T.StructType([T.StructField("locationId", T.StringType())])),
+        T.StructField("lastSeen", T.LongType()),
+        T.StructField("xPos", T.DoubleType()),
+        T.StructField("yPos", T.DoubleType()),
+        T.StructField("confidenceFactor", T.DoubleType()),
+    ])),
 ])
 
-
-# Building blocks of the validity patterns.  A whole line is checked by one
-# anchored regular expression, which Spark evaluates once per row even when
-# the filter is pushed below the projection that splits the fields.
-_WS = r"[ \t\n\r\x0B\f]*"
-_TEXT = r"[^,]*"
-# Integers that fit their column: leading zeros, then at most 9 (int) or 18
-# (bigint) digits, so a value that passes can never overflow its type.
-_INT = _WS + r"[+-]?0*[0-9]{1,9}" + _WS
-_BIGINT = _WS + r"[+-]?0*[0-9]{1,18}" + _WS
-
-
-def _line_pattern(kinds: list[str]) -> str:
-    return "^" + ",".join(kinds) + "$"
-
-
-# Retail line after stripping: four text fields, then four integers.
-STORE_LINE = _line_pattern([_TEXT] * 4 + [_BIGINT] * 4)
-# Game line without its final LF or CRLF: 17 fields, ranks, battle time and
-# epoch seconds integers.
-GAME_LINE = _line_pattern(
-    [_INT if f in ("weapon_rank", "opp_weapon_rank", "battle_time") else _BIGINT if f == "unix_ts" else _TEXT
-     for f in GAME_FIELDS]
-)
-
-
 def payload_text(value: Column | str = "value") -> Column:
     """Message bytes as text.  A cast, unlike ``decode``, never fails on bytes
     that are not valid UTF-8."""
@@ -132,28 +105,25 @@ def with_device_fields(df: DataFrame) -> DataFrame:
     messages the event type, record time (epoch ms) and the location update's
     MAC address, location id, last-seen time, coordinates and confidence are
     extracted; anything missing, null or of another type is null.
+
+    Each payload is parsed once.  The parsed record leaves through a one-row
+    generator, so filters on its fields stay above it instead of being
+    pushed into the scan as repeated parses of the same text.
     """
     text = payload_text()
-    top = F.from_json(text, DEVICE_TOP_SCHEMA)
-    upd = F.from_json(F.col("_top.deviceLocationUpdate"), DEVICE_UPDATE_SCHEMA)
-    return (
-        df.withColumn(
-            "json_ok",
-            F.coalesce(F.is_valid_utf8(F.col("value")) & F.json_object_keys(text).isNotNull(), F.lit(False)),
-        )
-        .withColumn("_top", F.when(F.col("json_ok"), top))
-        .withColumn("_upd", upd)
-        .select(
-            *df.columns,
-            "json_ok",
-            F.col("_top.eventType").alias("event_type"),
-            F.when(is_integer_text(F.col("_top.recordTimestamp")),
-                   strip_ws(F.col("_top.recordTimestamp")).try_cast("bigint")).alias("recordtimestamp"),
-            F.col("_upd.location.locationId").alias("locationid"),
-            F.col("_upd.device.macAddress").alias("mac"),
-            F.col("_upd.lastSeen").alias("lastseen"),
-            F.col("_upd.xPos").alias("xpos"),
-            F.col("_upd.yPos").alias("ypos"),
-            F.col("_upd.confidenceFactor").alias("confidence"),
-        )
+    ok = F.coalesce(F.is_valid_utf8(F.col("value")) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    record = F.struct(ok.alias("json_ok"), F.when(ok, F.from_json(text, DEVICE_SCHEMA)).alias("_j"))
+    upd = "_j.deviceLocationUpdate"
+    ts = F.col("_j.recordTimestamp")
+    return df.select(*df.columns, F.inline(F.array(record))).select(
+        *df.columns,
+        "json_ok",
+        F.col("_j.eventType").alias("event_type"),
+        F.when(is_integer_text(ts), strip_ws(ts).try_cast("bigint")).alias("recordtimestamp"),
+        F.col(f"{upd}.location.locationId").alias("locationid"),
+        F.col(f"{upd}.device.macAddress").alias("mac"),
+        F.col(f"{upd}.lastSeen").alias("lastseen"),
+        F.col(f"{upd}.xPos").alias("xpos"),
+        F.col(f"{upd}.yPos").alias("ypos"),
+        F.col(f"{upd}.confidenceFactor").alias("confidence"),
     )

@@ -114,5 +114,5 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def card_default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk score per card customer for becoming a card defaulter in the
     second half-year, from first half-year statements."""
-    features = customer_features(read_table(spark, base_dir, "card_statements")).cache()
+    features = customer_features(read_table(spark, base_dir, "card_statements"))
     return score(fit(features), features)

@@ -26,7 +26,7 @@ def statements(n_customers: int, seed: int = 7):
 
 def test_model_beats_majority_on_held_out_customers(spark):
     cards = spark.createDataFrame(statements(400), CARD_COLS)
-    feats = risk.customer_features(cards).cache()
+    feats = risk.customer_features(cards)
     scored = risk.score(risk.fit(feats), feats)
     held = scored.where(F.col("split") == "holdout")
     n = held.count()
