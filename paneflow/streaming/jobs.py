@@ -249,3 +249,73 @@ def every_n_panes(
     return events.select(key, order, value).groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def first_delay_panes(
+    sales: DataFrame,
+    delay_seconds: int = 10,
+    length: str = "20 seconds",
+    retention_seconds: int = 86_400,
+) -> DataFrame:
+    """Streaming single pane per category and event-time window: the sales
+    that arrive less than ``delay_seconds`` after the window's first
+    arrival.  The pane is emitted once the arrival-time watermark passes
+    that deadline; sales of the window arriving later are lost.
+
+    The clock is the message's own ``arrival_ts`` (its processing time),
+    which makes a replay of a recorded feed give the same panes as the live
+    run.  A closed window keeps a small marker for ``retention_seconds`` of
+    arrival time so that its stragglers are still recognised as lost.
+    """
+    out_schema = T.StructType([
+        T.StructField("category", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("profit", T.LongType()),
+        T.StructField("messages", T.LongType()),
+    ])
+    state_schema = T.StructType([
+        T.StructField("first_ms", T.LongType()),
+        T.StructField("profit", T.LongType()),
+        T.StructField("messages", T.LongType()),
+        T.StructField("closed", T.BooleanType()),
+    ])
+    delay_ms = delay_seconds * 1000
+
+    def step(k, chunks, state):
+        category, w = k
+        if state.hasTimedOut:
+            first_ms, profit, messages, closed = state.get
+            if closed:
+                state.remove()
+                return
+            state.update((first_ms, profit, messages, True))
+            keep_until = first_ms + delay_ms + retention_seconds * 1000
+            state.setTimeoutTimestamp(max(keep_until, state.getCurrentWatermarkMs() + 1))
+            yield pd.DataFrame({
+                "category": [category], "window_start": [w["start"]], "window_end": [w["end"]],
+                "profit": [profit], "messages": [messages],
+            })
+            return
+        pdf = pd.concat(list(chunks), ignore_index=True)
+        arrival_ms = pdf["arrival_ms"]
+        if state.exists:
+            first_ms, profit, messages, closed = state.get
+        else:
+            first_ms, profit, messages, closed = int(arrival_ms.min()), 0, 0, False
+            state.setTimeoutTimestamp(first_ms + delay_ms)
+        if not closed:
+            inside = arrival_ms < first_ms + delay_ms
+            profit += int(pdf.loc[inside, "profit"].sum())
+            messages += int(inside.sum())
+        state.update((first_ms, profit, messages, closed))
+        return
+        yield
+
+    return (
+        sales.withWatermark("arrival_ts", "0 seconds")
+        .select("category", F.window("event_ts", length).alias("w"), "arrival_ts",
+                F.unix_millis("arrival_ts").alias("arrival_ms"), "profit")
+        .groupBy("category", "w")
+        .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+    )

@@ -168,3 +168,29 @@ def test_every_five_panes_stream_equal_batch_across_restarts(spark, scratch):
         got = sorted(tuple(r) for r in spark.read.parquet(outs[mode][0]).select("category", "pane_index", "profit").collect())
         want = sorted(tuple(r) for r in batch(spark, src).collect())
         assert got == want, mode
+
+
+def test_first_delay_panes_stream_equal_batch(spark, scratch):
+    import datetime as dt
+
+    src = sf_dir("sf0.001")
+    sales = retail.profit_sales(read_table(spark, src, "store_messages"))
+    cols = ["seq", "category", "event_ts", "arrival_ts", "profit"]
+    ordered = sales.select(*cols).orderBy("arrival_ts")
+    feed = os.path.join(scratch, "feed")
+    ordered.write.parquet(feed)
+    # A made-up sale arriving long after everything else moves the arrival
+    # watermark past every deadline, so every pane is emitted.
+    last = spark.createDataFrame(
+        [(10**12, "flush", dt.datetime(2100, 1, 1), dt.datetime(2100, 1, 1), 0)],
+        "seq long, category string, event_ts timestamp, arrival_ts timestamp, profit long",
+    )
+    last.write.mode("append").parquet(feed)
+    stream = spark.readStream.schema(ordered.schema).parquet(feed)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    jobs.wait(jobs.append_files(jobs.first_delay_panes(stream), out, ckpt))
+    # A second run over the same checkpoint adds nothing.
+    jobs.wait(jobs.append_files(jobs.first_delay_panes(spark.readStream.schema(ordered.schema).parquet(feed)), out, ckpt))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where("category <> 'flush'").collect())
+    want = sorted(tuple(r) for r in retail.first_delay_profit(sales).collect())
+    assert got == want
