@@ -194,3 +194,22 @@ def test_first_delay_panes_stream_equal_batch(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(out).where("category <> 'flush'").collect())
     want = sorted(tuple(r) for r in retail.first_delay_profit(sales).collect())
     assert got == want
+
+
+def test_watermarked_updates_end_at_the_append_result(spark, scratch):
+    src = sf_dir("sf0.001")
+    sales = retail.profit_sales(read_table(spark, src, "store_messages"))
+    cols = ["seq", "category", "event_ts", "arrival_ts", "profit"]
+    feed = os.path.join(scratch, "feed")
+    sales.select(*cols).orderBy("arrival_ts").repartition(1).write.parquet(feed)
+    schema = spark.read.parquet(feed).schema
+    app, upd = os.path.join(scratch, "append"), os.path.join(scratch, "updates")
+    jobs.wait(jobs.append_files(jobs.late_dropping_windows(spark.readStream.schema(schema).parquet(feed), "60 seconds"),
+                                app, os.path.join(scratch, "c1")))
+    jobs.wait(jobs.updates_by_batch(jobs.late_dropping_windows(spark.readStream.schema(schema).parquet(feed), "60 seconds"),
+                                    upd, os.path.join(scratch, "c2")))
+    final = jobs.latest_updates(spark, upd, ["category", "window_start"])
+    closed = spark.read.parquet(app)
+    # Every window the append run closed has the same total in the update run.
+    joined = closed.join(final, ["category", "window_start"]).where(closed["profit"] != final["profit"])
+    assert closed.count() > 0 and joined.count() == 0
