@@ -105,20 +105,48 @@ def first_delay_profit(sales: DataFrame, delay_seconds: int = FIRST_DELAY_SECOND
 
 # ------------------------------------------------------- watermark-based rules
 
-def watermark_by_tick(sales: DataFrame, delay_seconds: float, tick_seconds: int) -> DataFrame:
-    """The watermark in force after each trigger tick of the arrival clock.
+# Ticks per block when the watermark is computed: the running maximum is
+# taken inside blocks of this many ticks, and only one row per block is
+# ordered across the whole feed.
+TICKS_PER_BLOCK = 4096
+
+
+def watermark_by_tick(
+    sales: DataFrame, delay_seconds: float, tick_seconds: int, ticks_per_block: int = TICKS_PER_BLOCK
+) -> DataFrame:
+    """The watermark in force after each trigger tick of the arrival clock,
+    with the watermark in force before it (``prev_us``, null for the first
+    tick).
 
     Ticks are ``tick_seconds`` slices of arrival time.  The watermark after a
     tick is the largest event time that has arrived so far minus the delay.
-    The per-tick maxima form a table that grows with the feed's duration, not
-    its volume; only that table is ordered.
+    The per-tick maxima form a table that grows with the feed's duration,
+    not its volume; it is block-split like any ordered work, so no task
+    orders more than one block of ticks or one row per block.
     """
+    delay_us = int(delay_seconds * 1_000_000)
     ticks = sales.groupBy(
         F.floor(F.unix_micros("arrival_ts") / F.lit(tick_seconds * 1_000_000)).alias("tick")
-    ).agg(F.max(F.unix_micros("event_ts")).alias("_mx"))
-    running = Window.orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    return ticks.select(
-        "tick", (F.max("_mx").over(running) - F.lit(int(delay_seconds * 1_000_000))).alias("wm_us")
+    ).agg(F.max(F.unix_micros("event_ts")).alias("_mx")).withColumn(
+        "_blk", F.floor(F.col("tick") / F.lit(ticks_per_block))
+    )
+    w_in = Window.partitionBy("_blk").orderBy("tick")
+    local = ticks.select(
+        "tick", "_blk",
+        F.max("_mx").over(w_in.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
+        F.max("_mx").over(w_in.rowsBetween(Window.unboundedPreceding, -1)).alias("_run_prev"),
+    )
+    before = ticks.groupBy("_blk").agg(F.max("_mx").alias("_bmx")).select(
+        F.col("_blk").alias("_b"),
+        F.max("_bmx").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    joined = local.join(before, local["_blk"] == before["_b"], "inner")
+    running = F.greatest(F.col("_run"), F.col("_before"))
+    previous = F.greatest(F.col("_run_prev"), F.col("_before"))
+    return joined.select(
+        "tick",
+        (running - F.lit(delay_us)).alias("wm_us"),
+        (previous - F.lit(delay_us)).alias("prev_us"),
     )
 
 
@@ -130,10 +158,9 @@ def _window_close_ticks(wm: DataFrame, length_seconds: int) -> DataFrame:
     row per window end in the feed's time span.
     """
     step = length_seconds * 1_000_000
-    prev = F.lag("wm_us").over(Window.orderBy("tick"))
-    w = wm.withColumn("_prev", prev).where(F.col("_prev").isNull() | (F.col("wm_us") > F.col("_prev")))
-    lo = F.when(F.col("_prev").isNull(), F.floor(F.col("wm_us") / step) * step).otherwise(
-        (F.floor(F.col("_prev") / step) + 1) * step
+    w = wm.where(F.col("prev_us").isNull() | (F.col("wm_us") > F.col("prev_us")))
+    lo = F.when(F.col("prev_us").isNull(), F.floor(F.col("wm_us") / step) * step).otherwise(
+        (F.floor(F.col("prev_us") / step) + 1) * step
     )
     hi = F.floor(F.col("wm_us") / step) * step
     return w.where(hi >= lo).select(

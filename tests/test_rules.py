@@ -153,3 +153,23 @@ def test_food_cleansing(spark):
     got = food.cleansed(spark.createDataFrame([row], cols), F.lit(dt.date(2026, 1, 1))).first()
     assert got["items"] == "fish  chips" and got["restaurant"] == "café rio" and got["ratings"] is None
     assert got["new_col"] == "1" and got["ingest_date"] == dt.date(2026, 1, 1)
+
+
+def test_watermark_by_tick_matches_running_max(spark):
+    from paneflow.plans import retail
+    from paneflow.sources.tables import read_table
+    from tests.conftest import sf_dir
+
+    sales = retail.profit_sales(read_table(spark, sf_dir("sf0.001"), "store_messages"))
+    pairs = [(r.a, r.e) for r in sales.select(F.unix_micros("arrival_ts").alias("a"), F.unix_micros("event_ts").alias("e")).collect()]
+    tick_us = 5_000_000
+    per_tick = {}
+    for a, e in pairs:
+        per_tick[a // tick_us] = max(per_tick.get(a // tick_us, e), e)
+    want, running, prev = {}, None, None
+    for t in sorted(per_tick):
+        running = per_tick[t] if running is None else max(running, per_tick[t])
+        want[t] = (running - 2_000_000, prev)
+        prev = running - 2_000_000
+    got = {r.tick: (r.wm_us, r.prev_us) for r in retail.watermark_by_tick(sales, 2, 5, ticks_per_block=3).collect()}
+    assert got == want
