@@ -79,6 +79,7 @@ JOBS: dict[str, Job] = {
     "device_occupancy_approx": _job(device.device_occupancy_approx),
     "device_latest_positions": _job(device.device_latest_positions),
     "device_dwell_sessions": _job(device.device_dwell_sessions),
+    "device_visit_durations": _job(device.device_visit_durations),
     "store_messages_parsed": _job(retail.store_messages_parsed),
     "store_message_rejects": _job(retail.store_message_rejects),
     "retail_profit_tumbling": _job(retail.retail_profit_tumbling),

@@ -147,6 +147,19 @@ def visits(messages: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     )
 
 
+def visit_durations(messages: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Per location and UTC day of the visit's start: visits, distinct
+    visiting devices, and mean and longest visit duration in seconds."""
+    v = visits(messages, gap_ms)
+    seconds = (F.col("visit_end") - F.col("visit_start")) / F.lit(1000.0)
+    return v.groupBy("locationid", F.to_date(F.timestamp_millis("visit_start")).alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_distinct("macaddress").alias("devices"),
+        F.avg(seconds).alias("mean_duration_s"),
+        F.max(seconds).alias("max_duration_s"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,6 +196,11 @@ def device_latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_positions(located(_messages(spark, base_dir))).select(*POSITION_COLUMNS)
 
 
+def device_visit_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits, visiting devices and mean and longest visit per location and day."""
+    return visit_durations(_messages(spark, base_dir))
+
+
 def device_dwell_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits of each device to each location, split by five minutes without updates."""
     return visits(_messages(spark, base_dir))
@@ -254,3 +272,10 @@ SELECT device AS macaddress, locationid, min(recordtimestamp) AS visit_start, ma
        count(*) AS updates
 FROM s GROUP BY device, locationid, sid
 """
+
+DEVICE_VISIT_DURATIONS_SQL = f"""
+SELECT locationid, (make_timestamp(visit_start * 1000) AT TIME ZONE 'UTC')::DATE AS day, count(*) AS visits,
+       count(DISTINCT macaddress) AS devices, avg((visit_end - visit_start) / 1000.0)::DOUBLE AS mean_duration_s,
+       max((visit_end - visit_start) / 1000.0)::DOUBLE AS max_duration_s
+FROM ({DEVICE_DWELL_SESSIONS_SQL}) GROUP BY 1, 2
+"""
