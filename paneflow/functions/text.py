@@ -46,15 +46,3 @@ def words(c: Column | str) -> Column:
 def is_integer_text(c: Column | str) -> Column:
     """True when the text, trimmed, is an optionally signed decimal integer."""
     return F.coalesce(strip_ws(c).rlike(r"^[+-]?[0-9]+$"), F.lit(False))
-
-
-def to_long(c: Column | str) -> Column:
-    """Trimmed integer text to a long; null when it is not an integer."""
-    t = strip_ws(c)
-    return F.when(is_integer_text(c), t.try_cast("bigint"))
-
-
-def to_int(c: Column | str) -> Column:
-    """Trimmed integer text to an int; null when it is not one or overflows."""
-    t = strip_ws(c)
-    return F.when(is_integer_text(c), t.try_cast("int"))

@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from paneflow.operators.panes import count_panes, every_n_accumulating, every_n_discarding
 from paneflow.operators.payloads import repeated_payloads

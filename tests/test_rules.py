@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from paneflow.functions.scoring import battle_points, card_points
-from paneflow.functions.text import words
 from paneflow.operators.grouping import cogroup
 from paneflow.plans import attendance, bank, food, payroll, text
 from paneflow.plans.bank import longest_gap
