@@ -96,16 +96,23 @@ def latest_positions(located_updates: DataFrame) -> DataFrame:
 def merge_latest_positions(spark: SparkSession, latest: DataFrame, table_root: str) -> str:
     """Upsert ``latest`` (output of :func:`latest_positions`) into the
     position table under ``table_root``; a stored row is replaced only by a
-    later update.  Each merge writes a new numbered version folder, so a
-    failed run leaves the previous version intact; returns its path."""
-    current = current_version(spark, table_root)
+    later update.
+
+    Each merge writes a new numbered version folder and readers take the
+    highest committed one (with a ``_SUCCESS`` marker), so a merge that fails
+    half-way leaves the previous version in force; the next merge takes a
+    number above every folder present, committed or not.  Returns the new
+    version's path.
+    """
+    versions = _versions(spark, table_root)
+    committed = [v for v in versions if v[2]]
     merged = latest
-    if current is not None:
-        merged = latest.unionByName(spark.read.parquet(current[1]))
+    if committed:
+        merged = latest.unionByName(spark.read.parquet(committed[-1][1]))
     reduced = merged.groupBy("macaddress").agg(
         F.max(F.struct(*[F.col(c) for c in _POSITION])).alias("_p")
     ).select("macaddress", *[F.col(f"_p.{c}").alias(c) for c in _POSITION])
-    version = 1 if current is None else current[0] + 1
+    version = versions[-1][0] + 1 if versions else 1
     path = f"{table_root.rstrip('/')}/version={version:08d}"
     reduced.write.mode("errorifexists").parquet(path)
     return path
@@ -113,20 +120,25 @@ def merge_latest_positions(spark: SparkSession, latest: DataFrame, table_root: s
 
 def current_version(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
     """Latest committed version of the position table, if any."""
+    committed = [(v, p) for v, p, ok in _versions(spark, table_root) if ok]
+    return committed[-1] if committed else None
+
+
+def _versions(spark: SparkSession, table_root: str) -> list[tuple[int, str, bool]]:
+    """Version folders under ``table_root`` in order: (number, path, committed)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(table_root)
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
-        return None
-    best = None
+        return []
+    found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name.split("=", 1)[1])
-            if best is None or v > best[0]:
-                best = (v, status.getPath().toString())
-    return best
+        if name.startswith("version=") and name.split("=", 1)[1].isdigit():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(name.split("=", 1)[1]), status.getPath().toString(), done))
+    return sorted(found)
 
 
 def visits(messages: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:

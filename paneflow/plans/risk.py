@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,11 +90,13 @@ def customer_features(cards: DataFrame) -> DataFrame:
 
 
 def fit(features: DataFrame, reg_param: float = 0.01, max_iter: int = 30) -> PipelineModel:
+    # Logistic regression standardises the features itself (and reports
+    # coefficients on the original scale), so no separate scaling pass.
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+        VectorAssembler(inputCols=FEATURES, outputCol="_x"),
         LogisticRegression(featuresCol="_x", labelCol="defaulted_h2", regParam=reg_param, maxIter=max_iter,
-                           probabilityCol="_prob", rawPredictionCol="_rawpred", predictionCol="_pred"),
+                           standardization=True, probabilityCol="_prob", rawPredictionCol="_rawpred",
+                           predictionCol="_pred"),
     ])
     return pipeline.fit(features.where(F.col("split") == "train"))
 

@@ -70,3 +70,10 @@ def test_latest_positions_merge_only_moves_forward(spark, scratch):
     got = {r.macaddress: r.locationid for r in spark.read.parquet(path).collect()}
     assert got == {"m1": "L1", "m2": "L2", "m3": "L3"}
     assert device.current_version(spark, root)[0] == 2
+    # A merge that died half-way (a folder without its commit marker) is
+    # ignored by readers and skipped by the next merge.
+    os.makedirs(os.path.join(root, "version=00000003"))
+    assert device.current_version(spark, root)[0] == 2
+    path = device.merge_latest_positions(spark, first, root)
+    assert path.endswith("version=00000004") and device.current_version(spark, root)[0] == 4
+    assert {r.macaddress: r.locationid for r in spark.read.parquet(path).collect()} == got
