@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "customer_name_conflicts": _job(bank.customer_name_conflicts),
     "loan_payment_delays": _job(bank.loan_payment_delays),
     "card_utilisation_by_type": _job(bank.card_utilisation_by_type),
+    "card_monthly_points": _job(bank.card_monthly_points),
     "bank_input_rejects": _job(bank.bank_input_rejects),
     "card_default_risk_model": _job(risk.card_default_risk_model),
     "clean_food_orders": _job(food.clean_food_orders, "daily_table"),
@@ -68,6 +69,7 @@ JOBS: dict[str, Job] = {
     "weapon_session_messages": _job(game.weapon_session_messages),
     "mean_points_per_weapon": _job(game.mean_points_per_weapon),
     "player_session_stats": _job(game.player_session_stats),
+    "weapon_matchups": _job(game.weapon_matchups),
     "team_game_totals": _job(game.team_game_totals),
     "battle_time_quantiles": _job(game.battle_time_quantiles),
     "approx_distinct_players_per_hour": _job(game.approx_distinct_players_per_hour),

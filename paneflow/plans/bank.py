@@ -45,6 +45,17 @@ def card_penalties(cards: DataFrame, limit_rule: str = "at_or_over", points: str
     )
 
 
+def monthly_points(cards: DataFrame) -> DataFrame:
+    """Penalty points per customer id, name and statement month (payment
+    date's year and month); lines whose date does not parse are left out."""
+    day = parse_dmy("payment_date")
+    return (
+        cards.where(day.isNotNull())
+        .groupBy("customer_id", full_name().alias("name"), F.date_trunc("month", day).cast("date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("statements"), F.sum(card_points()).cast("bigint").alias("points"))
+    )
+
+
 def utilisation_by_type(cards: DataFrame) -> DataFrame:
     return cards.groupBy("card_type").agg(
         F.count(F.lit(1)).alias("statements"),
@@ -254,6 +265,11 @@ def loan_payment_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     return payment_delays(_loans(spark, base_dir))
 
 
+def card_monthly_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statements and penalty points per card customer and month."""
+    return monthly_points(_cards(spark, base_dir))
+
+
 def card_utilisation_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statements, customers, spend, at-limit and short-paid lines per card type."""
     return utilisation_by_type(_cards(spark, base_dir))
@@ -350,6 +366,12 @@ FROM ({_LOAN_LINES}) WHERE loan_type IN ('Medical Loan', 'Personal Loan') AND du
 GROUP BY 1, 2
 """
 
+CARD_MONTHLY_POINTS_SQL = f"""
+SELECT customer_id, first_name || ' ' || last_name AS name, date_trunc('month', {dmy('payment_date')})::DATE AS month,
+       count(*) AS statements, sum({_CARD_POINTS.format(op='>=')})::BIGINT AS points
+FROM card_statements WHERE {dmy('payment_date')} IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 CARD_UTILISATION_BY_TYPE_SQL = """
 SELECT card_type, count(*) AS statements, count(DISTINCT customer_id) AS customers, sum(spent)::BIGINT AS total_spent,
        count(*) FILTER (WHERE spent >= max_limit) AS at_limit,

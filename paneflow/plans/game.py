@@ -80,6 +80,14 @@ def per_weapon(b: DataFrame) -> DataFrame:
     )
 
 
+def matchups(b: DataFrame) -> DataFrame:
+    """Battles and mean points per (weapon, opposing weapon)."""
+    return b.groupBy("weapon", "opp_weapon").agg(
+        F.count(F.lit(1)).alias("battles"),
+        F.avg("points").alias("avg_points"),
+    )
+
+
 def per_player(b: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     totals = b.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("battles"),
@@ -197,6 +205,11 @@ def mean_points_per_weapon(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_weapon(battles(_messages(spark, base_dir)))
 
 
+def weapon_matchups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Battles and mean points of every weapon against every opposing weapon."""
+    return matchups(battles(_messages(spark, base_dir)))
+
+
 def player_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per player: battles, games, play sessions and total points."""
     return per_player(battles(_messages(spark, base_dir)))
@@ -300,6 +313,11 @@ MEAN_POINTS_PER_WEAPON_SQL = f"""
 SELECT weapon, count(*) AS battles, avg(points) AS avg_points FROM ({GAME_BATTLES_SQL}) GROUP BY 1
 """
 
+WEAPON_MATCHUPS_SQL = f"""
+SELECT weapon, opp_weapon, count(*) AS battles, avg(points) AS avg_points
+FROM ({GAME_BATTLES_SQL}) GROUP BY 1, 2
+"""
+
 PLAYER_SESSION_STATS_SQL = f"""
 WITH b AS ({GAME_BATTLES_SQL}),
 o AS (SELECT player_id, event_ts, lag(event_ts) OVER (PARTITION BY player_id ORDER BY event_ts) AS prev FROM b)
