@@ -27,3 +27,34 @@ def test_scan_reads_only_needed_columns(spark):
     plan = physical(attendance.attendance_count(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<name:string,dept:string>" in plan or "struct<name:string,dept:string>" in plan
     assert "PushedFilters: [IsNotNull(dept), EqualTo(dept,Accounts)]" in plan
+
+
+def final_plan(df) -> str:
+    """The adaptive plan as executed (without the initial plan it also prints)."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_device_payload_parsed_once(spark):
+    from paneflow.plans import device
+    from paneflow.sources.tables import read_table
+
+    plan = physical(device.located(read_table(spark, sf_dir("sf0.001"), "device_messages")))
+    assert plan.count("from_json") == 1
+
+
+def test_feed_scans_read_only_needed_columns(spark):
+    from paneflow.plans import game, retail
+
+    plan = physical(game.battle_points(spark, sf_dir("sf0.001")))
+    assert "ReadSchema: struct<seq:bigint,value:binary>" in plan
+    plan = physical(retail.retail_profit_tumbling(spark, sf_dir("sf0.001")))
+    assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_sessions_shuffle_events_once(spark):
+    from paneflow.plans import game
+
+    plan = final_plan(game.weapon_sessions(spark, sf_dir("sf0.001")))
+    assert "ReusedExchange" in plan
+    assert plan.count("FileScan parquet") == 1
