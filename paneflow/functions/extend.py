@@ -3,8 +3,8 @@
 Built-in jobs use Column expressions only.  When a user's rule cannot be
 written that way, these are the supported shapes:
 
-* a row expander with parameters -- a Python UDTF (:class:`WordsInRange` is
-  the reference shape: one input row, zero or more output rows, positional
+* a row expander with parameters -- a Python UDTF (:class:`WordsInRange` shows
+  the shape: one input row, zero or more output rows, positional
   and keyword arguments with defaults);
 * a mergeable aggregate with create/add/merge/extract steps --
   :func:`combine_per_key`, which combines inside each partition with pandas
