@@ -319,3 +319,20 @@ def first_delay_panes(
         .groupBy("category", "w")
         .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
     )
+
+
+def latest_positions_stream(
+    messages: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the device position table current from a stream of device
+    events: every micro-batch's latest update per device is merged into the
+    versioned table under ``table_root``.  Taking the later of two updates
+    is idempotent, so a batch replayed after a failure leaves the table as
+    it was."""
+    from paneflow.plans.device import latest_positions, located, merge_latest_positions
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest_positions(batch.sparkSession, latest_positions(located(batch)), table_root)
+
+    w = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _start(w, trigger).start()

@@ -213,3 +213,15 @@ def test_watermarked_updates_end_at_the_append_result(spark, scratch):
     # Every window the append run closed has the same total in the update run.
     joined = closed.join(final, ["category", "window_start"]).where(closed["profit"] != final["profit"])
     assert closed.count() > 0 and joined.count() == 0
+
+
+def test_latest_positions_stream_equals_batch(spark, scratch):
+    files, feed, schema = staged_feed(spark, "device_messages", scratch, parts=3)
+    root, ckpt = os.path.join(scratch, "positions"), os.path.join(scratch, "ckpt")
+    for f in files:
+        os.link(f, os.path.join(feed, os.path.basename(f)))
+        jobs.wait(jobs.latest_positions_stream(spark.readStream.schema(schema).parquet(feed), root, ckpt))
+    _, path = device.current_version(spark, root)
+    got = sorted(map(tuple, spark.read.parquet(path).select(*device.POSITION_COLUMNS).collect()), key=repr)
+    want = sorted(map(tuple, device.device_latest_positions(spark, sf_dir("sf0.001")).collect()), key=repr)
+    assert got == want
