@@ -22,7 +22,8 @@ class Job:
 
 
 def _job(fn, sink: str = "table") -> Job:
-    return Job(fn, sink, (fn.__doc__ or "").strip().split("\n")[0])
+    first_paragraph = (fn.__doc__ or "").strip().split("\n\n")[0]
+    return Job(fn, sink, " ".join(first_paragraph.split()))
 
 
 JOBS: dict[str, Job] = {

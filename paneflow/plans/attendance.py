@@ -140,8 +140,9 @@ def attendance_count_by_dept(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attendance_departments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines per (dept, name) for Accounts and HR in one report: one filter
-    and one aggregation rather than a union of two scans."""
+    """Lines per (dept, name) for Accounts and HR in one report.
+
+    One filter and one aggregation rather than a union of two scans."""
     return lines_per_group(read_table(spark, base_dir, "attendance"), ["Accounts", "HR"], ["dept", "name"])
 
 

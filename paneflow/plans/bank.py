@@ -232,8 +232,10 @@ def personal_loan_defaulters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def personal_loan_defaulters_strict(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The written requirement: four or more missed, or two or more in a row
-    (limits of 3 and 1 under the strictly-greater rule)."""
+    """Personal-loan defaulters under the written requirement: four or more
+    missed months, or two or more in a row.
+
+    These are limits of 3 and 1 under the strictly-greater rule."""
     return (
         loan_findings(_loans(spark, base_dir).where(strip_ws("loan_type") == PERSONAL), total_over=3, run_over=1)
         .drop("loan_type")

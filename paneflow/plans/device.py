@@ -179,7 +179,7 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch form of the streaming flattening job (same rows)."""
+    """Location updates as seven flat fields, MAC rewritten, with the ingestion date (the streaming job's rows, computed in batch)."""
     return flattened(_messages(spark, base_dir), F.current_date())
 
 
