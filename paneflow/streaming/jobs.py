@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -211,8 +212,6 @@ def every_n_panes(
     batches are taken to follow those of earlier ones, as message numbers
     do.  The work per key and batch is bounded by the trigger's size.
     """
-    import numpy as np
-
     out_schema = T.StructType([
         T.StructField(key, T.StringType()),
         T.StructField("pane_index", T.LongType()),
@@ -309,8 +308,6 @@ def first_delay_panes(
             profit += int(pdf.loc[inside, "profit"].sum())
             messages += int(inside.sum())
         state.update((first_ms, profit, messages, closed))
-        return
-        yield
 
     return (
         sales.withWatermark("arrival_ts", "0 seconds")
