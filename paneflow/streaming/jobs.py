@@ -80,7 +80,12 @@ def updates_by_batch(
     changed rows under ``path/batch_id=N``.  A batch replayed after a failure
     overwrites its own folder, so the output stays exactly-once; the current
     value of a key is its row in the highest batch (see
-    :func:`latest_updates`)."""
+    :func:`latest_updates`).
+
+    Without a watermark on the aggregation every window stays in the state
+    store, so that a sale arriving however late still updates its window;
+    a watermark (as in :func:`late_dropping_windows`) bounds the state at the
+    price of dropping what arrives after it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
