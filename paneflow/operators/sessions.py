@@ -39,22 +39,17 @@ _MERGE = {
 }
 
 
-def gap_sessions(
+def _split_sessions(
     df: DataFrame,
     keys: Sequence[str],
     ts: str,
     gap_seconds: float,
-    measures: Mapping[str, tuple[str, Column | str]] | None = None,
-    block_seconds: int = 3600,
-) -> DataFrame:
-    """Sessions per key.
-
-    ``measures`` maps an output name to ``(kind, column)`` with kind ``sum``,
-    ``min``, ``max`` or ``count`` (``count`` ignores the column).  Returns
-    ``keys``, ``session_start`` and ``session_last`` (timestamps of the first
-    and last event) and the measures.  Events with a null key part are
-    sessionised like any other value; events with a null time are dropped.
-    """
+    measures: Mapping[str, tuple[str, Column | str]],
+    block_seconds: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Local sessions, as (first local session of each block with its global
+    start, every other local session), each row carrying its last event
+    time and partial measures."""
     measures = dict(measures or {})
     keys = list(keys)
     gap_us = int(round(gap_seconds * MICROS))
@@ -110,12 +105,38 @@ def gap_sessions(
             "_inherit",
             F.last("_definite", ignorenulls=True).over(w_blk.rowsBetween(Window.unboundedPreceding, -1)),
         )
-        .select(F.when(F.col("_cont"), F.col("_inherit")).otherwise(F.col("_ls")).alias("_start"), *carried)
+        .select(
+            F.when(F.col("_cont"), F.col("_inherit")).otherwise(F.col("_ls")).alias("_start"),
+            (~F.col("_cont")).alias("_new"),
+            *carried,
+        )
     )
-    rest = local.where(F.col("_lid") > 1).select(F.col("_ls").alias("_start"), *carried)
+    rest = local.where(F.col("_lid") > 1).select(F.col("_ls").alias("_start"), F.lit(True).alias("_new"), *carried)
+    return firsts, rest
+
+
+def gap_sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    gap_seconds: float,
+    measures: Mapping[str, tuple[str, Column | str]] | None = None,
+    block_seconds: int = 3600,
+) -> DataFrame:
+    """Sessions per key.
+
+    ``measures`` maps an output name to ``(kind, column)`` with kind ``sum``,
+    ``min``, ``max`` or ``count`` (``count`` ignores the column).  Returns
+    ``keys``, ``session_start`` and ``session_last`` (timestamps of the first
+    and last event) and the measures.  Events with a null key part are
+    sessionised like any other value; events with a null time are dropped.
+    """
+    measures = dict(measures or {})
+    keys = list(keys)
+    firsts, rest = _split_sessions(df, keys, ts, gap_seconds, measures, block_seconds)
 
     # 4. Merge local sessions by their global start.
-    joined = firsts.unionByName(rest)
+    joined = firsts.unionByName(rest).drop("_new")
     final = [F.max("_le").alias("_last")]
     for name, (kind, _) in measures.items():
         merge = F.sum if kind == "count" else _MERGE[kind]
@@ -127,3 +148,16 @@ def gap_sessions(
         F.timestamp_micros("_last").alias("session_last"),
         *measures.keys(),
     )
+
+
+def count_gap_sessions(
+    df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float, block_seconds: int = 3600
+) -> DataFrame:
+    """Number of gap sessions per key (``sessions``), without building the
+    sessions: every local session starts a session except a block's first
+    one when it continues the previous block, so the count is one partially
+    aggregated sum."""
+    keys = list(keys)
+    firsts, rest = _split_sessions(df, keys, ts, gap_seconds, {}, block_seconds)
+    starts = firsts.unionByName(rest).where(F.col("_new"))
+    return starts.groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions"))

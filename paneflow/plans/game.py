@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paneflow.functions.feeds import GAME_FIELDS, with_game_fields
 from paneflow.functions.scoring import battle_points as battle_points_expr
 from paneflow.operators.panes import count_panes
-from paneflow.operators.sessions import gap_sessions
+from paneflow.operators.sessions import count_gap_sessions, gap_sessions
 from paneflow.plans.sqlparts import is_int, strip
 from paneflow.sources.tables import read_table
 
@@ -94,11 +94,7 @@ def per_player(b: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFram
         F.count_distinct("game_id").alias("games"),
         F.sum("points").cast("bigint").alias("total_points"),
     )
-    sessions = (
-        gap_sessions(b, ["player_id"], "event_ts", gap_seconds)
-        .groupBy("player_id")
-        .agg(F.count(F.lit(1)).alias("sessions"))
-    )
+    sessions = count_gap_sessions(b, ["player_id"], "event_ts", gap_seconds)
     return totals.join(sessions, on="player_id", how="left").select(
         "player_id", "battles", "games", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"), "total_points"
     )

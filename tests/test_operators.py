@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from paneflow.operators.panes import count_panes, every_n_accumulating, every_n_discarding
 from paneflow.operators.payloads import repeated_payloads
-from paneflow.operators.sessions import gap_sessions
+from paneflow.operators.sessions import count_gap_sessions, gap_sessions
 
 EPOCH = dt.datetime(2026, 3, 2)
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -120,3 +120,14 @@ def test_exact_gap_splits_and_null_keys(spark):
         for r in gap_sessions(df, ["k"], "ts", 30, block_seconds=10).collect()
     )
     assert got == [("", 0, 5), ("x", 0, 29), ("y", 0, 0), ("y", 30, 30)]
+
+
+@SETTINGS
+@given(rows=events, gap=st.sampled_from([5, 30]), block=st.sampled_from([7, 3600]))
+def test_session_counts_match_brute_force(spark, rows, gap, block):
+    df = spark.createDataFrame(
+        [(k, EPOCH + dt.timedelta(seconds=t)) for k, t, _ in rows], "k string, ts timestamp"
+    )
+    got = {r.k: r.sessions for r in count_gap_sessions(df, ["k"], "ts", gap, block_seconds=block).collect()}
+    want = Counter(k for k, *_ in brute_sessions(rows, gap))
+    assert got == dict(want)
