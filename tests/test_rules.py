@@ -121,6 +121,7 @@ def test_attendance_rules(spark):
         ("E1", "Ana", 10, "Accounts", "7-03-2026"),  # repeated line counts twice
         ("E2", "Al", 10, "Accounts", "8-03-2026"),  # 2 characters: outside 3-10
         ("E3", "Maximiliano", 10, "Accounts", "8-03-2026"),  # 11 characters
+        ("E8", "Bartholome", 10, "Accounts", "9-03-2026"),  # 10 characters
         ("E4", "Kyle", 10, "Accounts\r", "8-03-2026"),  # dept with CR is not Accounts
         ("E5", "anna", 20, "HR", "30-02-2026"),
         ("E6", "Marco", None, "hr ", "2026-03-04"),
@@ -128,14 +129,15 @@ def test_attendance_rules(spark):
     ]
     att = spark.createDataFrame(rows, ATT_COLS)
     counts = {r.name: r.days for r in attendance.lines_per_group(att, ["Accounts"], ["name"]).collect()}
-    assert counts == {"Ana": 2, "Al": 1, "Maximiliano": 1}
+    assert counts == {"Ana": 2, "Al": 1, "Maximiliano": 1, "Bartholome": 1}
     excluded = spark.createDataFrame([("E9\r",), ("E9",)], "emp_id string")
     got = {(r.emp_id, r.name, r.days) for r in attendance.excluding(att, excluded).collect()}
-    assert got == {("E1", "Ana", 2)}
+    assert got == {("E1", "Ana", 2), ("E8", "Bartholome", 1)}
     routes = {r.name: r.route for r in attendance.routes(att).collect()}
     assert routes["Ana"] == "start_a" and routes["anna"] == "short" and routes["Marco"] == "long"
     reasons = {r.emp_id: r.reason for r in attendance.with_reject_reason(att).collect()}
-    assert reasons == {"E1": None, "E2": None, "E3": None, "E4": None, "E5": "bad_day", "E6": "bad_dept_id", "E7": "blank_name"}
+    assert reasons == {"E1": None, "E2": None, "E3": None, "E4": None, "E5": "bad_day", "E6": "bad_dept_id",
+                       "E7": "blank_name", "E8": None}
     daily = {(r.day, r.dept): (r.present, r.lines) for r in attendance.daily_by_dept(att).collect()}
     assert daily[(dt.date(2026, 3, 8), "ACCOUNTS")] == (3, 3)
 
