@@ -210,18 +210,21 @@ def pane_profit(
 ) -> DataFrame:
     """Early, on-time and late panes per category and window.
 
-    * EARLY: one pane per trigger tick (``tick_seconds`` of arrival time)
-      that brought new sales of the window before the watermark passed its
-      end, except the last such tick;
-    * ON_TIME: the pane of the tick in which the watermark passes the
-      window end, holding what arrived since the previous pane (the last
-      early tick is folded into it);
-    * LATE: sales processed after that tick, within the allowed lateness,
-      fire one pane per ``late_every`` of them in message order; a
-      remainder fires nothing.
+    Sales are processed tick by tick (``tick_seconds`` of arrival time); a
+    sale is late when it is processed after the tick in which the watermark
+    reached its window's end (see :func:`watermark_by_tick`).
+
+    * EARLY: one pane for every tick that brought on-time sales of the
+      window, except the last such tick;
+    * ON_TIME: the pane of the last tick that brought on-time sales -- what
+      the window holds when the watermark closes it;
+    * LATE: late sales processed within ``allowed_lateness_seconds`` of the
+      window's end fire one pane per ``late_every`` of them in message
+      order; a remainder fires nothing, later sales are dropped.
 
     ``profit`` is the pane's own sales (discarding) or everything so far
-    (accumulating).  Every group ordered here is one window of one category.
+    (accumulating); ``pane_index`` counts from 0 in firing order.  Every
+    group ordered here is one window of one category.
     """
     marked = _with_lateness(sales, delay_seconds, tick_seconds, length_seconds)
     allowed_us = int(allowed_lateness_seconds * 1_000_000)
