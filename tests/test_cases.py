@@ -1,4 +1,7 @@
-"""Hand-worked cases of the retail, device and window rules on rows built here."""
+"""Hand-worked cases of the retail, device and window rules on rows built here.
+
+All stores, sales and device events in this module are made up for the tests.
+"""
 
 import datetime as dt
 import json

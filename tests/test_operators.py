@@ -1,7 +1,8 @@
 """Operators against brute-force versions on generated inputs.
 
 Block sizes are made tiny so every multi-block path (sessions continuing
-across blocks, rank offsets) is exercised.
+across blocks, rank offsets) is exercised.  All inputs are generated for the
+tests.
 """
 
 import datetime as dt

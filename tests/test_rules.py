@@ -1,4 +1,7 @@
-"""Hand-worked boundary cases of the business rules, on rows built here."""
+"""Hand-worked boundary cases of the business rules, on rows built here.
+
+Every id, name, amount and date in this module is made up for the tests.
+"""
 
 import datetime as dt
 import math
