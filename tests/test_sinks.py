@@ -1,4 +1,7 @@
-"""Sinks: written results read back as they were computed."""
+"""Sinks: written results read back as they were computed.
+
+The device positions built in this module are made up for the tests.
+"""
 
 import datetime as dt
 import os
