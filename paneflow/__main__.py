@@ -4,6 +4,12 @@ INPUT_DIR holds the raw tables as ``<table>.parquet``; the result is written
 to OUTPUT_PATH with the job's sink (report lines, one folder per route, or a
 Parquet table; cleansed tables are appended by ingestion day).
 ``python -m paneflow --list`` lists the jobs.
+
+Streams: ``python -m paneflow --stream NAME INPUT_DIR OUTPUT_PATH
+CHECKPOINT`` runs ``relay`` (game feed), ``text_lines`` or
+``device_locations`` (device feed) over what has arrived and stops; with
+``--every SECONDS`` it keeps running with that trigger interval.  A rerun
+with the same checkpoint continues where the last one stopped.
 """
 
 from __future__ import annotations
@@ -14,6 +20,27 @@ from pyspark.sql import SparkSession
 
 from paneflow.jobs import JOBS
 from paneflow.sources import sinks
+from paneflow.sources.tables import read_table_stream
+from paneflow.streaming import jobs as streams
+
+# Streaming runners by name: the feed each one reads.
+STREAMS = {"relay": "game_messages", "text_lines": "device_messages", "device_locations": "device_messages"}
+
+
+def run_stream(spark: SparkSession, name: str, input_dir: str, output: str, checkpoint: str,
+               every: float | None) -> None:
+    trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
+    source = read_table_stream(spark, input_dir, STREAMS[name])
+    if name == "relay":
+        queries = [streams.relay(source, output, checkpoint, trigger)]
+    elif name == "text_lines":
+        queries = [streams.text_lines(source, output, checkpoint, trigger)]
+    else:
+        queries = list(streams.device_locations(
+            source, f"{output}/table", f"{checkpoint}/table", f"{output}/quarantine", f"{checkpoint}/quarantine",
+            trigger,
+        ))
+    streams.wait(queries)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -22,8 +49,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("checkpoint", nargs="?")
     parser.add_argument("--mode", default="errorifexists")
+    parser.add_argument("--stream", action="store_true")
+    parser.add_argument("--every", type=float, default=None)
     args = parser.parse_args(argv)
+    if args.stream:
+        if args.job not in STREAMS or not (args.input_dir and args.output and args.checkpoint):
+            parser.error(f"--stream NAME INPUT_DIR OUTPUT_PATH CHECKPOINT with NAME in {sorted(STREAMS)}")
+        spark = SparkSession.builder.appName(f"paneflow-stream-{args.job}").getOrCreate()
+        run_stream(spark, args.job, args.input_dir, args.output, args.checkpoint, args.every)
+        return
     if args.list or not args.job:
         for name, job in sorted(JOBS.items()):
             print(f"{name:40s} {job.sink:12s} {job.doc}")

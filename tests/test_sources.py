@@ -48,3 +48,13 @@ def test_command_line_writes_report_lines(spark, scratch):
     back = spark.read.json(out)
     assert set(back.columns) == {"customer_id", "name", "points"}
     assert back.count() > 0 and back.where("points <= 0").count() == 0
+
+
+def test_command_line_stream_relay_reruns_without_repeats(spark, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    main(["--stream", "relay", sf_dir("sf0.001"), out, ckpt])
+    main(["--stream", "relay", sf_dir("sf0.001"), out, ckpt])
+    from paneflow.sources.tables import read_table
+
+    want = sorted(bytes(r.value) for r in read_table(spark, sf_dir("sf0.001"), "game_messages").collect())
+    assert sorted(bytes(r.value) for r in spark.read.parquet(out).collect()) == want
