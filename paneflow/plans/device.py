@@ -277,9 +277,9 @@ QUALIFY row_number() OVER (PARTITION BY device ORDER BY recordtimestamp DESC NUL
 DEVICE_DWELL_SESSIONS_SQL = f"""
 WITH u AS (SELECT * FROM ({_LOCATED}) WHERE recordtimestamp IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY value ORDER BY seq) = 1),
-o AS (SELECT *, lag(recordtimestamp) OVER (PARTITION BY device, locationid ORDER BY recordtimestamp) AS prev FROM u),
+o AS (SELECT *, lag(recordtimestamp) OVER (PARTITION BY device, locationid ORDER BY recordtimestamp, seq) AS prev FROM u),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR recordtimestamp - prev >= 300000 THEN 1 ELSE 0 END)
-                OVER (PARTITION BY device, locationid ORDER BY recordtimestamp ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+                OVER (PARTITION BY device, locationid ORDER BY recordtimestamp, seq ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT device AS macaddress, locationid, min(recordtimestamp) AS visit_start, max(recordtimestamp) AS visit_end,
        count(*) AS updates
 FROM s GROUP BY device, locationid, sid

@@ -286,11 +286,13 @@ SELECT team_id, k::BIGINT AS pane_index, (10 * k)::BIGINT AS score
 FROM (SELECT team_id, count(*) AS n FROM ({GAME_BATTLES_SQL}) GROUP BY 1), range(1, n // 10 + 1) AS r(k)
 """
 
+# Ties in time are ordered by message number in both window passes, so the
+# session numbering is the same however the engine orders equal times.
 _SESSIONS = """
 WITH b AS ({battles}),
-o AS (SELECT *, lag({t}) OVER (PARTITION BY game_id, player_id, weapon ORDER BY {t}) AS prev FROM b),
+o AS (SELECT *, lag({t}) OVER (PARTITION BY game_id, player_id, weapon ORDER BY {t}, seq) AS prev FROM b),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR {t} - prev >= INTERVAL 30 SECOND THEN 1 ELSE 0 END)
-                OVER (PARTITION BY game_id, player_id, weapon ORDER BY {t} ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+                OVER (PARTITION BY game_id, player_id, weapon ORDER BY {t}, seq ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT game_id, player_id, weapon, min({t}) AS window_start, max({t}) + INTERVAL 30 SECOND AS window_end,
        avg(points) AS avg_points, count(*) AS battles
 FROM s GROUP BY game_id, player_id, weapon, sid

@@ -424,10 +424,10 @@ GROUP BY 1, 2
 """
 
 RETAIL_PROFIT_SESSIONS_SQL = f"""
-WITH o AS (SELECT category, profit, event_ts, lag(event_ts) OVER (PARTITION BY category ORDER BY event_ts) AS prev
+WITH o AS (SELECT category, profit, event_ts, seq, lag(event_ts) OVER (PARTITION BY category ORDER BY event_ts, seq) AS prev
            FROM ({_PROFIT_SALES})),
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_ts - prev >= INTERVAL 25 SECOND THEN 1 ELSE 0 END)
-                OVER (PARTITION BY category ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+                OVER (PARTITION BY category ORDER BY event_ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT category, min(event_ts) AS window_start, max(event_ts) + INTERVAL 25 SECOND AS window_end,
        sum(profit)::BIGINT AS profit
 FROM s GROUP BY category, sid
