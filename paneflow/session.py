@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Dates and hours in every report are UTC.
 UTC = "UTC"
@@ -23,26 +22,23 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, stream state and intermediate tables.
 
-    It is the cluster-wide ``spark.checkpoint.dir`` of the session.  Only when
-    that is unset and Spark runs in local mode is a private folder made (and
-    registered as the checkpoint folder); a cluster without the setting is a
-    configuration error, since a machine-local folder would not survive the
-    loss of an executor.
+    It is the ``spark.checkpoint.dir`` of the session.  Without that setting it lies in
+    ``spark.sql.warehouse.dir``, which a cluster has on shared storage to write tables.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, object store) that every executor can reach"
-        )
-    local = tempfile.mkdtemp(prefix="paneflow-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_working"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that neither later use nor a
+    lost executor repeats the work behind it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
