@@ -94,9 +94,9 @@ def targets(sizes: DataFrame, schedules: DataFrame, share: float = 1.0, repeats:
 
 def mix_sources(
     docs: DataFrame,
+    size: Column,
     schedules: DataFrame | None = None,
     source: str = "source",
-    size: str = "size",
     key: str = "doc_id",
     share: float = 1.0,
     repeats: int = 3,
@@ -116,7 +116,7 @@ def mix_sources(
     docs = docs.select(
         F.struct("*").alias("document"),
         F.col(source).alias("source"),
-        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
+        F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         order.alias("order"),
         F.pmod(order, F.lit(RANGES)).alias("range"),
     )
@@ -149,7 +149,7 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mixture takes of every document, in the order of training."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, x: total + x["words"])
-    mixed = mix_sources(docs).select(
+    mixed = mix_sources(docs, F.col("size")).select(
         "document.doc_id", "size", "source_size", "target", taken.alias("taken"),
         F.get("copies", F.lit(0))["position"].alias("first_position"),
     )

@@ -9,7 +9,7 @@ the fewest phrases, each weighted by the logarithm of its sample's length, wins.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from paneflow.sources.tables import read_table
 SAMPLE_TEXTS, SAMPLE_BYTES = 100, 30_000
 #: Texts are parsed in runs of this many bytes side by side; a phrase ends with its run.
 RUN = 512
-RUNS_AT_ONCE = 4096
+RUNS_AT_ONCE, TEXTS_AT_ONCE = 4096, 1000
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -103,6 +103,8 @@ class CrossParser:
 
     def judge(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and the lead over the second, from 0 to 1."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         parts = [letters(t) for t in texts]
         n_runs = np.array([-(-len(p) // RUN) for p in parts], np.int64)
         data = b"".join(p.ljust(int(n) * RUN, b"\0") for p, n in zip(parts, n_runs, strict=True))
@@ -147,31 +149,27 @@ def learn(labelled: DataFrame) -> CrossParser:
     return CrossParser({k: v for k, v in joined.items() if v})
 
 
-def identify_languages(docs: DataFrame, parser: CrossParser, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id``, ``lang_pred`` and ``score`` of every row.
+def language_of(spark: SparkSession, parser: CrossParser) -> Callable[[Column], Column]:
+    """A column function from a text to a struct of ``lang_pred`` and ``score``.
 
     A null text or one without letters is ``und`` with score 0, as is every text if no
-    language was learnt.  Equal costs go to the language first in the alphabet.  Nothing but
-    the text is looked at; other columns are ignored, and an empty table gives no rows.
+    language was learnt.  Equal costs go to the language first in the alphabet.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(parser)  # SAMPLE_BYTES bounds its size
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                texts = part.column(1).to_pylist()
-                if shared.value.languages:
-                    found, lead = shared.value.judge(texts)
-                else:
-                    found, lead = [UNKNOWN] * len(texts), np.zeros(len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(found, pa.string()), pa.array(lead, pa.float64())],
-                    names=["id", "lang_pred", "score"],
-                )
-
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    return docs.mapInArrow(judge, f"id {docs.schema['id'].dataType.simpleString()}, lang_pred string, score double")
+    shared = spark.sparkContext.broadcast(parser)  # SAMPLE_BYTES bounds its size
+
+    def judge(text: pa.Array) -> pa.Array:
+        found, lead = [], [np.zeros(0)]
+        for at in range(0, len(text), TEXTS_AT_ONCE):
+            texts = text.slice(at, TEXTS_AT_ONCE).to_pylist()
+            languages, score = shared.value.judge(texts)
+            found += languages
+            lead.append(score)
+        return pa.StructArray.from_arrays(
+            [pa.array(found, pa.string()), pa.array(np.concatenate(lead))], names=["lang_pred", "score"]
+        )
+
+    judge.__annotations__ = {"text": pa.Array, "return": pa.Array}
+    return F.arrow_udf(judge, "lang_pred string, score double")
 
 
 def held_out(key: Column) -> Column:
@@ -186,5 +184,6 @@ def learn_from_documents(docs: DataFrame) -> CrossParser:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled ones outside the held-out fifth."""
     docs = read_table(spark, base_dir, "documents")
-    found = identify_languages(docs, learn_from_documents(docs))
-    return found.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "lang_pred", "score")
+    language = language_of(spark, learn_from_documents(docs))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language("text").alias("found"))
+    return found.select("doc_id", "held_out", "found.*")

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from paneflow.sources.tables import read_table
 
 TOKENS, SEGMENTS = 2048, 256
+#: Vocabulary used by default, a file in the folder that TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
 #: Examples that wait in a task for a sequence, words a task remembers the tokens of.
 WAITING = 256
 WORDS = 1_000_000
@@ -172,7 +174,7 @@ def pack_examples(
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where the tokens of every document lie in the packed sequences."""
     docs = read_table(spark, base_dir, "documents")
-    return packing_report(pack_examples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    return packing_report(pack_examples(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)))
 
 
 def packing_report(packed: DataFrame) -> DataFrame:

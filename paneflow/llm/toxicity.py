@@ -7,11 +7,11 @@ those come from models that did not see the text (out-of-fold), as they will whe
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneflow.llm.shingles import mixed
@@ -19,7 +19,7 @@ from paneflow.sources.tables import read_table
 
 #: Labelled texts learnt from, at most, and telling features kept per category.
 SAMPLE_TEXTS, FEATURES = 6000, 300
-FOLDS = 3
+FOLDS, TEXTS_AT_ONCE = 3, 200
 #: Lengths in bytes of the word beginnings; the last stands for whole words.
 BEGINNINGS = (4, 5, 6, 12)
 _SLOTS = 1 << 16
@@ -116,8 +116,8 @@ class Chain:
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 200):
-            part = batch.slice(at, 200)
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
             owner, found = beginnings(part.column(0).to_pylist())
             pairs = np.unique(np.stack([owner.astype(np.uint64), found]), axis=1)
             labels = part.column(1).take(pa.array(pairs[0].astype(np.int64)))
@@ -152,8 +152,8 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], k
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 packed = np.packbits(vocabulary.presence(part.column(0).to_pylist()).astype(bool), axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(2), pa.array([r.tobytes() for r in packed], pa.binary()), part.column(1)],
@@ -169,35 +169,33 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], k
     return Chain(vocabulary, categories, x.reshape(len(sample), width), y.reshape(len(sample), len(categories)))
 
 
-def score_texts(docs: DataFrame, chain: Chain, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and the probability of every category, for every row.
+def scorer(spark: SparkSession, chain: Chain) -> Callable[[Column], Column]:
+    """A column function from a text to a struct with the probability of every category.
 
-    A null or empty text is scored as one without any telling word; without labelled texts
-    all probabilities are 0.5.  Other columns are ignored; an empty table gives no rows.
+    A null or empty text is scored as one without any telling word.  Without labelled texts
+    all probabilities are 0.5.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(chain)  # FEATURES bounds its size
+    shared = spark.sparkContext.broadcast(chain)  # FEATURES bounds its size
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                found = shared.value.scores(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, found.T)], names=["id", *chain.categories])
+    def score(text: pa.Array) -> pa.Array:
+        parts = [text.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(text), TEXTS_AT_ONCE)]
+        found = np.concatenate([np.zeros((0, len(chain.categories))), *[shared.value.scores(p) for p in parts]])
+        return pa.StructArray.from_arrays([pa.array(c) for c in found.T], names=chain.categories)
 
-    docs = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    kinds = ", ".join(f"`{c}` double" for c in chain.categories)
-    return docs.mapInArrow(score, f"id {docs.schema['id'].dataType.simpleString()}, {kinds}")
+    score.__annotations__ = {"text": pa.Array, "return": pa.Array}
+    return F.arrow_udf(score, ", ".join(f"`{c}` double" for c in chain.categories))
 
 
 #: The labels hold one kind of harm; how well a text is written is predicted before it.
 CATEGORIES = ("quality", "toxic")
+THRESHOLD = 0.5
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each document is toxic, with the probabilities of the chain."""
     docs = read_table(spark, base_dir, "documents")
-    scores = score_texts(docs, learn_chain(docs, read_table(spark, base_dir, "labels"), CATEGORIES))
-    return scores.select(
-        F.col("id").alias("doc_id"), (F.col("toxic") >= 0.5).alias("toxic"),
-        F.col("toxic").alias("toxic_score"), F.col("quality").alias("quality_score"),
+    score = scorer(spark, learn_chain(docs, read_table(spark, base_dir, "labels"), CATEGORIES))
+    return docs.select("doc_id", score("text").alias("score")).select(
+        "doc_id", (F.col("score.toxic") >= THRESHOLD).alias("toxic"),
+        F.col("score.toxic").alias("toxic_score"), F.col("score.quality").alias("quality_score"),
     )
