@@ -35,10 +35,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder, so that neither later use nor a
-    lost executor repeats the work behind it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and kept as Parquet in the shared folder, so that neither later
+    use nor a lost executor repeats the work behind it."""
+    path = new_run_dir(df.sparkSession, "tables") + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
