@@ -99,12 +99,13 @@ class _Member:
 
     def more(self) -> bool:
         """Unpack the next part."""
+        if not self.packed and not self.unpacker.eof:
+            self.packed = self.file.read(1 << 18)
+            self.read_to += len(self.packed)
         if self.unpacker.eof or not self.packed:
             return False
         self.data += self.unpacker.decompress(self.packed)
-        if not self.unpacker.eof:
-            self.packed = self.file.read(1 << 18)
-            self.read_to += len(self.packed)
+        self.packed = b""
         return True
 
     def whole(self) -> bytes:
