@@ -54,10 +54,7 @@ DEVICE_SCHEMA = T.StructType([
 # the filter is pushed below the projection that splits the fields.
 _WS = r"[ \t\n\r\x0B\f]*"
 _TEXT = r"[^,]*"
-# Integers that fit their column: leading zeros, then at most 9 (int) or 18
-# (bigint) digits, so a value that passes can never overflow its type.
-_INT = _WS + r"[+-]?0*[0-9]{1,9}" + _WS
-_BIGINT = _WS + r"[+-]?0*[0-9]{1,18}" + _WS
+_INT = _WS + r"[+-]?[0-9]+" + _WS
 
 
 def _line_pattern(kinds: list[str]) -> str:
@@ -65,15 +62,28 @@ def _line_pattern(kinds: list[str]) -> str:
 
 
 # Retail line after stripping: four text fields, then four integers.
-STORE_LINE = _line_pattern([_TEXT] * 4 + [_BIGINT] * 4)
+STORE_LINE = _line_pattern([_TEXT] * 4 + [_INT] * 4)
 # Game line without its final LF or CRLF: 17 fields, ranks, battle time and
 # epoch seconds integers.
 GAME_LINE = _line_pattern(
-    [_INT if f in ("weapon_rank", "opp_weapon_rank", "battle_time") else _BIGINT if f == "unix_ts" else _TEXT
-     for f in GAME_FIELDS]
+    [_INT if f in GAME_INT_FIELDS else _TEXT for f in GAME_FIELDS]
 )
 
 
+def _with_line_fields(df: DataFrame, text: Column, pattern: str, fields: list[Column], numbers: list[str]) -> DataFrame:
+    """Split lines that match ``pattern`` and emit ``fields`` of ``_parts``.  ``valid`` also
+    needs every number to fit its type.  The one-row generator keeps later filters from
+    repeating the split."""
+    fits = F.coalesce(text.rlike(pattern), F.lit(False))
+    out = df.withColumn("_parts", F.when(fits, F.split(text, ",", -1)))
+    out = out.select(*df.columns, F.inline(F.array(F.struct(*fields))))
+    valid = F.lit(True)
+    for name in numbers:
+        valid = valid & F.col(name).isNotNull()
+    names = [c for c in out.columns if c not in df.columns]
+    return out.select(*df.columns, valid.alias("valid"), *names).withColumn("event_ts", F.timestamp_seconds("unix_ts"))
+
+
 def payload_text(value: Column | str = "value") -> Column:
     """Message bytes as text.  A cast, unlike ``decode``, never fails on bytes
     that are not valid UTF-8."""
@@ -86,20 +96,18 @@ def with_store_fields(df: DataFrame) -> DataFrame:
 
     The text is stripped of surrounding white space (CR and LF included) and
     split on every comma.  ``valid``: exactly eight fields whose last four are
-    integers once trimmed.  Text fields keep their spaces (``city`` and
+    integers once trimmed and fit their type.  Text fields keep their spaces (``city`` and
     ``category`` are compared as written by the profit jobs); numbers are
     parsed from the trimmed text.
     """
     text = strip_ws(payload_text())
-    valid = F.coalesce(text.rlike(STORE_LINE), F.lit(False))
-    out = df.withColumn("valid", valid).withColumn("_parts", F.when(valid, F.split(text, ",", -1)))
     fields = []
     for i, name in enumerate(STORE_FIELDS):
         field = F.get(F.col("_parts"), i)
         if i >= 4:
             field = strip_ws(field).try_cast("bigint")
         fields.append(field.alias(name))
-    return out.select(*df.columns, "valid", *fields).withColumn("event_ts", F.timestamp_seconds("unix_ts"))
+    return _with_line_fields(df, text, STORE_LINE, fields, STORE_FIELDS[4:])
 
 
 def with_game_fields(df: DataFrame) -> DataFrame:
@@ -112,15 +120,27 @@ def with_game_fields(df: DataFrame) -> DataFrame:
     # Only the last field, an integer that is trimmed anyway, can hold the
     # final LF or CRLF, so the line is checked and split as it is.
     text = payload_text()
-    valid = F.coalesce(text.rlike(GAME_LINE), F.lit(False))
-    out = df.withColumn("valid", valid).withColumn("_parts", F.when(valid, F.split(text, ",", -1)))
     fields = []
     for i, name in enumerate(GAME_FIELDS):
         field = strip_ws(F.get(F.col("_parts"), i))
         if name in GAME_INT_FIELDS:
             field = field.try_cast(GAME_INT_FIELDS[name])
         fields.append(field.alias(name))
-    return out.select(*df.columns, "valid", *fields).withColumn("event_ts", F.timestamp_seconds("unix_ts"))
+    return _with_line_fields(df, text, GAME_LINE, fields, list(GAME_INT_FIELDS))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object.  Spark's parser accepts single quotes
+    unless told not to, and ignores what follows the object; inside brackets and braces such
+    text no longer parses as one value."""
+    strict = F.from_json(text, "_corrupt_record string", {"allowSingleQuotes": "false"})
+    return F.coalesce(
+        text.rlike(r"^\s*\{")
+        & strict["_corrupt_record"].isNull()
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & (F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))) == 1),
+        F.lit(False),
+    )
 
 
 def with_device_fields(df: DataFrame) -> DataFrame:
@@ -136,7 +156,7 @@ def with_device_fields(df: DataFrame) -> DataFrame:
     pushed into the scan as repeated parses of the same text.
     """
     text = payload_text()
-    ok = F.coalesce(F.is_valid_utf8(F.col("value")) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    ok = F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(False)) & is_json_object(text)
     record = F.struct(ok.alias("json_ok"), F.when(ok, F.from_json(text, DEVICE_SCHEMA)).alias("_j"))
     upd = "_j.deviceLocationUpdate"
     ts = F.col("_j.recordTimestamp")

@@ -7,25 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup list (in rows) shipped to every task as a broadcast.  Above
-# it the anti join shuffles both sides instead.
-BROADCAST_MAX_ROWS = 1_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most
-    ``max_rows`` rows (a bounded ``limit`` count, so the check itself reads at
-    most ``max_rows + 1`` rows)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def exclude_listed(df: DataFrame, listed: DataFrame, on: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def exclude_listed(df: DataFrame, listed: DataFrame, on: str) -> DataFrame:
     """Rows of ``df`` whose ``on`` value is not in ``listed``.  Repeats in the
-    list are harmless; nulls in the list exclude nothing."""
+    list are harmless; nulls in the list exclude nothing.  Spark broadcasts the
+    list if its measured size allows."""
     keys = listed.select(on).where(F.col(on).isNotNull()).distinct()
-    return df.join(broadcast_if_small(keys, max_broadcast_rows), on=on, how="left_anti")
+    return df.join(keys, on=on, how="left_anti")
 
 
 def sorted_list(fields: Sequence[str]) -> Column:

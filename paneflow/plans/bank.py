@@ -111,6 +111,7 @@ def loan_findings(loans: DataFrame, late_at_least: int = 3, total_over: int = 4,
     """
     lines = _loan_lines(loans).where(F.col("loan_type").isin(MEDICAL, PERSONAL))
     medical = F.col("loan_type") == MEDICAL
+    lines = lines.where(medical | F.col("paid").isNotNull())
     month = F.when(~medical, F.month("paid"))
     # Repeated months add zero-length gaps only, so the longest gap depends
     # on the distinct months alone: a set of at most twelve values per

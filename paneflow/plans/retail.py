@@ -150,33 +150,37 @@ def watermark_by_tick(
     )
 
 
-def _window_close_ticks(wm: DataFrame, length_seconds: int) -> DataFrame:
-    """For every window end the first tick whose watermark reaches it.
+def _window_close_ticks(wm: DataFrame, ends: DataFrame, length_seconds: int) -> DataFrame:
+    """For every window end that occurs in ``ends``, the first tick whose watermark reaches it.
 
-    Consecutive watermark values bound the window ends they close, so each
-    tick expands into the ends in ``(previous watermark, watermark]``: one
-    row per window end in the feed's time span.
+    That is the smallest tick among the watermarks from the end on.  Ends and
+    watermarks are ordered by time within blocks; one row per block carries the
+    smallest later tick over.
     """
-    step = length_seconds * 1_000_000
-    w = wm.where(F.col("prev_us").isNull() | (F.col("wm_us") > F.col("prev_us")))
-    lo = F.when(F.col("prev_us").isNull(), F.floor(F.col("wm_us") / step) * step).otherwise(
-        (F.floor(F.col("prev_us") / step) + 1) * step
+    block = F.lit(length_seconds * 1_000_000 * TICKS_PER_BLOCK)
+    rows = wm.select(F.col("wm_us").alias("at_us"), "tick", F.lit(False).alias("is_end")).union(
+        ends.select("end_us", F.lit(None).cast("bigint"), F.lit(True)).distinct()
+    ).withColumn("_blk", F.floor(F.col("at_us") / block))
+    onward = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    later = rows.groupBy(F.col("_blk").alias("_b")).agg(F.min("tick").alias("_t")).select(
+        "_b", F.min("_t").over(onward).alias("_later")
+    )
+    inside = Window.partitionBy("_blk").orderBy(F.desc("at_us")).rangeBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("_near", F.min("tick").over(inside)).where("is_end")
+    return found.join(later, found["_blk"] == later["_b"]).select(
+        F.col("at_us").alias("end_us"), F.least("_near", "_later").alias("close_tick")
     )
-    hi = F.floor(F.col("wm_us") / step) * step
-    return w.where(hi >= lo).select(
-        "tick", F.explode(F.sequence(lo.cast("bigint"), hi.cast("bigint"), F.lit(step).cast("bigint"))).alias("end_us")
-    ).groupBy("end_us").agg(F.min("tick").alias("close_tick"))
 
 
 def _with_lateness(sales: DataFrame, delay_seconds: float, tick_seconds: int, length_seconds: int) -> DataFrame:
-    wm = watermark_by_tick(sales, delay_seconds, tick_seconds)
-    closes = _window_close_ticks(wm, length_seconds)
     step = length_seconds * 1_000_000
     ev = sales.select(
         "category", "seq", "arrival_ts", "profit",
         (F.floor(F.unix_micros("event_ts") / step) * step).cast("bigint").alias("start_us"),
         F.floor(F.unix_micros("arrival_ts") / F.lit(tick_seconds * 1_000_000)).alias("tick"),
     ).withColumn("end_us", F.col("start_us") + F.lit(step))
+    wm = watermark_by_tick(sales, delay_seconds, tick_seconds)
+    closes = _window_close_ticks(wm, ev.select("end_us"), length_seconds)
     joined = ev.join(closes, on="end_us", how="left")
     # Processed in a tick after the one that closed the window: late.
     late = F.coalesce(F.col("tick") > F.col("close_tick"), F.lit(False))
@@ -205,7 +209,7 @@ def pane_profit(
     tick_seconds: int = 5,
     length_seconds: int = 20,
     late_every: int = PANE_EVERY,
-    allowed_lateness_seconds: float = 3600.0,
+    allowed_lateness_seconds: float | None = None,
     accumulating: bool = False,
 ) -> DataFrame:
     """Early, on-time and late panes per category and window.
@@ -218,20 +222,18 @@ def pane_profit(
       window, except the last such tick;
     * ON_TIME: the pane of the last tick that brought on-time sales -- what
       the window holds when the watermark closes it;
-    * LATE: late sales processed within ``allowed_lateness_seconds`` of the
-      window's end fire one pane per ``late_every`` of them in message
-      order; a remainder fires nothing, later sales are dropped.
+    * LATE: late sales fire one pane per ``late_every`` of them in message
+      order; a remainder fires nothing.  With ``allowed_lateness_seconds``, those
+      processed longer than that after the window's end are dropped.
 
     ``profit`` is the pane's own sales (discarding) or everything so far
     (accumulating); ``pane_index`` counts from 0 in firing order.  Every
     group ordered here is one window of one category.
     """
     marked = _with_lateness(sales, delay_seconds, tick_seconds, length_seconds)
-    allowed_us = int(allowed_lateness_seconds * 1_000_000)
-    marked = marked.where(
-        ~F.col("late")
-        | (F.unix_micros("arrival_ts") <= F.col("end_us") + F.lit(allowed_us) + F.lit(int(delay_seconds * 1_000_000)))
-    )
+    if allowed_lateness_seconds is not None:
+        allowed = F.lit(int((allowed_lateness_seconds + delay_seconds) * 1_000_000))
+        marked = marked.where(~F.col("late") | (F.unix_micros("arrival_ts") <= F.col("end_us") + allowed))
     on = marked.where(~F.col("late")).groupBy("category", "start_us", "tick").agg(
         F.sum("profit").alias("_p"), F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first_seq")
     )

@@ -259,7 +259,7 @@ def first_delay_panes(
     sales: DataFrame,
     delay_seconds: int = 10,
     length: str = "20 seconds",
-    retention_seconds: int = 86_400,
+    retention_seconds: int | None = None,
 ) -> DataFrame:
     """Streaming single pane per category and event-time window: the sales
     that arrive less than ``delay_seconds`` after the window's first
@@ -268,8 +268,9 @@ def first_delay_panes(
 
     The clock is the message's own ``arrival_ts`` (its processing time),
     which makes a replay of a recorded feed give the same panes as the live
-    run.  A closed window keeps a small marker for ``retention_seconds`` of
-    arrival time so that its stragglers are still recognised as lost.
+    run.  A closed window keeps a small marker so that its stragglers are
+    recognised as lost; ``retention_seconds`` of arrival time after closing it
+    is forgotten, if given, and a later straggler would open the window anew.
     """
     out_schema = T.StructType([
         T.StructField("category", T.StringType()),
@@ -286,6 +287,16 @@ def first_delay_panes(
     ])
     delay_ms = delay_seconds * 1000
 
+    def keep(state, first_ms, profit, messages, closed):
+        # Spark forgets a group's timeout on every call, so it is set each time.
+        state.update((first_ms, profit, messages, closed))
+        until = first_ms + delay_ms
+        if closed and retention_seconds is None:
+            return
+        if closed:
+            until += retention_seconds * 1000
+        state.setTimeoutTimestamp(max(until, state.getCurrentWatermarkMs() + 1))
+
     def step(k, chunks, state):
         category, w = k
         if state.hasTimedOut:
@@ -293,9 +304,7 @@ def first_delay_panes(
             if closed:
                 state.remove()
                 return
-            state.update((first_ms, profit, messages, True))
-            keep_until = first_ms + delay_ms + retention_seconds * 1000
-            state.setTimeoutTimestamp(max(keep_until, state.getCurrentWatermarkMs() + 1))
+            keep(state, first_ms, profit, messages, True)
             yield pd.DataFrame({
                 "category": [category], "window_start": [w["start"]], "window_end": [w["end"]],
                 "profit": [profit], "messages": [messages],
@@ -307,12 +316,11 @@ def first_delay_panes(
             first_ms, profit, messages, closed = state.get
         else:
             first_ms, profit, messages, closed = int(arrival_ms.min()), 0, 0, False
-            state.setTimeoutTimestamp(first_ms + delay_ms)
         if not closed:
             inside = arrival_ms < first_ms + delay_ms
             profit += int(pdf.loc[inside, "profit"].sum())
             messages += int(inside.sum())
-        state.update((first_ms, profit, messages, closed))
+        keep(state, first_ms, profit, messages, closed)
 
     return (
         sales.withWatermark("arrival_ts", "0 seconds")
