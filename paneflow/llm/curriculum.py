@@ -153,4 +153,4 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "document.doc_id", "size", "source_size", "target", taken.alias("taken"),
         F.get("copies", F.lit(0))["position"].alias("first_position"),
     )
-    return mixed.orderBy(F.asc_nulls_last("first_position"))
+    return mixed.orderBy(F.asc_nulls_last("first_position"), "doc_id")
