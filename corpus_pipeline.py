@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     mixed = curriculum.mix_sources(docs, curriculum.word_count(F.col("text")))
     copies = mixed.select("document", "size", F.explode("copies").alias("copy")).where("copy.words * 2 >= size")
-    return copies.orderBy("copy.position").select("document.*")
+    return copies.orderBy("copy.position", "document.doc_id").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
