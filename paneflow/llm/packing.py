@@ -38,6 +38,10 @@ class _Words(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Some tokenizers drop white space and case and part words from full stops.  Only
+        # their words can be encoded one by one; for others texts are encoded whole.
+        alone = b"".join(map(self.encode, ["ab", "cd", "."]))
+        self.by_word = self.encode("Ab  cd.") == alone == self.encode("ab\ncd .")
 
     def encode(self, text: str) -> bytes:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
@@ -46,12 +50,18 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS:
             self.clear()
-        self[word] = found = self.encode(word)
+        if word[-1] in ".," and word[-2:-1].isalpha():
+            found = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha() and not word.islower():
+            found = self[word.lower()]
+        else:
+            found = self.encode(word)
+        self[word] = found
         return found
 
     def text(self, text: str) -> bytes:
-        """Ids of a whole text.  The tokenizers drop white space and never join across it."""
-        if any(c in text for c in _SEPARATORS):
+        """Ids of a whole text."""
+        if not self.by_word or any(c in text for c in _SEPARATORS):
             return self.encode(text)
         return b"".join(map(self.__getitem__, text.split()))
 
