@@ -130,15 +130,16 @@ def with_game_fields(df: DataFrame) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object.  Spark's parser accepts single quotes
-    unless told not to, and ignores what follows the object; inside brackets and braces such
-    text no longer parses as one value."""
-    strict = F.from_json(text, "_corrupt_record string", {"allowSingleQuotes": "false"})
+    """Whether the text is exactly one JSON object.
+
+    Spark's JSON functions ignore what follows the object, and most accept single quotes;
+    the variant parser does not.  Within brackets, and as the value of a key, an object with
+    text after it no longer parses as one value.
+    """
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    keyed = F.concat(F.lit('{"x":'), text, F.lit("}"))
     return F.coalesce(
-        text.rlike(r"^\s*\{")
-        & strict["_corrupt_record"].isNull()
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-        & (F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))) == 1),
+        text.rlike(r"^\s*\{") & F.try_parse_json(listed).isNotNull() & (F.size(F.json_object_keys(keyed)) == 1),
         F.lit(False),
     )
 
