@@ -16,6 +16,9 @@ from paneflow.llm import curriculum, language, near_duplicates, packing, toxicit
 from paneflow.session import new_run_dir
 from paneflow.sources.tables import read_table
 
+#: Lead of a language over the next from which a text is clearly in it.
+CLEAR = 0.3
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learns from the labelled documents; a null text is kept."""
@@ -24,9 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a letter go, and those labelled with another language than their own."""
-    found = language.language_of(spark, language.learn_from_documents(docs))("text")["lang_pred"]
-    return docs.where((found != language.UNKNOWN) & (found == F.coalesce("lang", found)))
+    """Documents without a letter go, and those clearly in another language than their label
+    says.  Mixed documents stay."""
+    found = language.language_of(spark, language.learn_from_documents(docs))("text")
+    fits = F.coalesce(found["lang_pred"] == F.col("lang"), F.lit(True)) | (found["score"] < CLEAR)
+    return docs.where((found["lang_pred"] != language.UNKNOWN) & fits)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
