@@ -173,7 +173,7 @@ def scorer(spark: SparkSession, chain: Chain) -> Callable[[Column], Column]:
     """A column function from a text to a struct with the probability of every category.
 
     A null or empty text is scored as one without any telling word.  Without labelled texts
-    all probabilities are 0.5.
+    all probabilities are 0.5, which does not pass THRESHOLD.
     """
     shared = spark.sparkContext.broadcast(chain)  # FEATURES bounds its size
 
@@ -196,6 +196,6 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     score = scorer(spark, learn_chain(docs, read_table(spark, base_dir, "labels"), CATEGORIES))
     return docs.select("doc_id", score("text").alias("score")).select(
-        "doc_id", (F.col("score.toxic") >= THRESHOLD).alias("toxic"),
+        "doc_id", (F.col("score.toxic") > THRESHOLD).alias("toxic"),
         F.col("score.toxic").alias("toxic_score"), F.col("score.quality").alias("quality_score"),
     )
