@@ -21,15 +21,18 @@ CLEAR = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learns from the labelled documents; a null text is kept."""
+    """Learns from the labelled documents; a null text is kept, and all are without labels."""
     chain = toxicity.learn_chain(docs, read_table(spark, sf_dir, "labels"), toxicity.CATEGORIES)
-    return docs.where(toxicity.scorer(spark, chain)("text")["toxic"] < toxicity.THRESHOLD)
+    return docs.where(toxicity.scorer(spark, chain)("text")["toxic"] <= toxicity.THRESHOLD)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a letter go, and those clearly in another language than their label
-    says.  Mixed documents stay."""
-    found = language.language_of(spark, language.learn_from_documents(docs))("text")
+    says.  Mixed documents stay, as do all if no document has a language to learn from."""
+    parser = language.learn_from_documents(docs)
+    if not parser.languages:
+        return docs
+    found = language.language_of(spark, parser)("text")
     fits = F.coalesce(found["lang_pred"] == F.col("lang"), F.lit(True)) | (found["score"] < CLEAR)
     return docs.where((found["lang_pred"] != language.UNKNOWN) & fits)
 
