@@ -9,7 +9,7 @@ names; the combined report re-keys by id alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paneflow.functions.dates import parse_dmy
@@ -56,6 +56,22 @@ def monthly_points(cards: DataFrame) -> DataFrame:
     )
 
 
+def unpaid_balances(cards: DataFrame) -> DataFrame:
+    """Spent and cleared amounts per customer and month, and the balance carried out of it.
+
+    Repeated lines count once; lines without a readable date or a cleared amount are left
+    out.  Months are summed up first, so a customer's running balance orders months only.
+    """
+    day = parse_dmy("payment_date")
+    months = (
+        cards.distinct().where(day.isNotNull() & F.col("payment_cleared").isNotNull())
+        .groupBy("customer_id", F.trunc(day, "month").alias("month"))
+        .agg(F.sum("spent").alias("spent"), F.sum("payment_cleared").alias("cleared"))
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    return months.withColumn("balance", F.sum(F.col("spent") - F.col("cleared")).over(so_far))
+
+
 def utilisation_by_type(cards: DataFrame) -> DataFrame:
     return cards.groupBy("card_type").agg(
         F.count(F.lit(1)).alias("statements"),
@@ -273,6 +289,11 @@ def card_monthly_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_points(_cards(spark, base_dir))
 
 
+def card_unpaid_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unpaid card balance each customer carries from month to month."""
+    return unpaid_balances(read_table(spark, base_dir, "card_statements"))
+
+
 def card_utilisation_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statements, customers, spend, at-limit and short-paid lines per card type."""
     return utilisation_by_type(_cards(spark, base_dir))
@@ -375,6 +396,14 @@ SELECT customer_id, first_name || ' ' || last_name AS name, date_trunc('month',
 FROM card_statements WHERE {dmy('payment_date')} IS NOT NULL GROUP BY 1, 2, 3
 """
 
+CARD_UNPAID_BALANCE_SQL = f"""
+SELECT customer_id, month, spent, cleared, (sum(spent - cleared) OVER (PARTITION BY customer_id ORDER BY month))::BIGINT AS balance
+FROM (SELECT customer_id, date_trunc('month', {dmy('payment_date')})::DATE AS month, sum(spent)::BIGINT AS spent,
+             sum(payment_cleared)::BIGINT AS cleared
+      FROM (SELECT DISTINCT * FROM card_statements) WHERE payment_cleared IS NOT NULL AND {dmy('payment_date')} IS NOT NULL
+      GROUP BY 1, 2)
+"""
+
 CARD_UTILISATION_BY_TYPE_SQL = """
 SELECT card_type, count(*) AS statements, count(DISTINCT customer_id) AS customers, sum(spent)::BIGINT AS total_spent,
        count(*) FILTER (WHERE spent >= max_limit) AS at_limit,

@@ -10,7 +10,7 @@ per-device work relies on partial aggregation or block-split sessions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paneflow.functions.feeds import LOCATION_UPDATE, with_device_fields
@@ -20,6 +20,8 @@ from paneflow.sources.tables import read_table
 
 LOCATION_COLUMNS = ["locationid", "macaddress", "recordtimestamp", "lastseen", "xpos", "ypos", "confidence"]
 VISIT_GAP_MS = 300_000
+#: A device's updates are put in order hour by hour.
+BLOCK_MS = 3_600_000
 
 
 def updates(messages: DataFrame) -> DataFrame:
@@ -172,6 +174,54 @@ def visit_durations(messages: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFram
     )
 
 
+def moves(messages: DataFrame, block_ms: int = BLOCK_MS) -> DataFrame:
+    """Changes of location between successive updates of a device, summed up per way.
+
+    Redelivered messages count once.  Updates are ordered inside blocks of ``block_ms``;
+    only the last update of each block is carried over to the device's next one, so a busy
+    device doesn't end up in one task.
+    """
+    place = F.struct(F.col("recordtimestamp").alias("at"), "seq", "locationid")
+    rows = located(messages).where("recordtimestamp is not null")
+    rows = rows.groupBy(F.sha2("value", 256).alias("payload")).agg(
+        F.min("seq").alias("seq"), *[F.first(c).alias(c) for c in ("device", "locationid", "recordtimestamp")]
+    )
+    rows = rows.select("device", F.floor(F.col("recordtimestamp") / block_ms).alias("block"), place.alias("own"))
+    rows = rows.repartition("device", "block")
+    blocks = rows.groupBy("device", "block").agg(F.max("own").alias("last"))
+    carried = F.lag("last").over(Window.partitionBy("device").orderBy("block"))
+    blocks = blocks.select("device", "block", carried.alias("carried"))
+    before = F.lag("own").over(Window.partitionBy("device", "block").orderBy("own"))
+    steps = rows.withColumn("before", before).join(blocks, ["device", "block"])
+    steps = steps.select("device", "own", F.coalesce("before", "carried").alias("before"))
+    seconds = (F.col("own.at") - F.col("before.at")) / 1000
+    return steps.where("own.locationid <> before.locationid").groupBy(
+        F.col("before.locationid").alias("from_location"), F.col("own.locationid").alias("to_location")
+    ).agg(F.count("*").alias("moves"), F.count_distinct("device").alias("devices"), F.avg(seconds).alias("mean_seconds"))
+
+
+def enclosing_locations() -> Column:
+    """Ids of all locations above an update's own, from the nested ``parent`` objects.
+
+    The nesting has no fixed depth, so no schema fits it.  The location's text mentions
+    ``parent`` at least as often as it is nested.
+    """
+    place = F.get_json_object(F.col("value").cast("string"), "$.deviceLocationUpdate.location")
+    levels = F.sequence(F.lit(0), F.regexp_count(place, F.lit('"parent"')))
+    path = lambda i: F.concat(F.lit("$"), F.repeat(F.lit(".parent"), i), F.lit(".locationId"))
+    return F.transform(levels, lambda i: F.call_function("get_json_object", place, path(i)))
+
+
+def hierarchy_occupancy(messages: DataFrame) -> DataFrame:
+    """Distinct devices and updates per day for each location and all those around it."""
+    rows = located(messages).where("recordtimestamp is not null")
+    chain = F.array_distinct(F.array_compact(F.concat(F.array("locationid"), enclosing_locations())))
+    day = F.to_date(F.timestamp_millis("recordtimestamp")).alias("day")
+    return rows.select("device", day, F.explode(chain).alias("locationid")).groupBy("locationid", "day").agg(
+        F.count_distinct("device").alias("devices"), F.count("*").alias("updates")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,6 +243,16 @@ def device_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejects(_messages(spark, base_dir))
 
 
+def device_location_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often, by how many devices and how fast each way between two locations is taken."""
+    return moves(_messages(spark, base_dir))
+
+
+def location_hierarchy_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct devices and updates per day for every location and all that enclose it."""
+    return hierarchy_occupancy(_messages(spark, base_dir))
+
+
 def device_hourly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct devices and updates per location and hour."""
     return hourly_occupancy(_messages(spark, base_dir))
@@ -262,6 +322,25 @@ WHERE NOT ok OR (event_type = 'DEVICE_LOCATION_UPDATE' AND (locationid IS NULL O
 
 _LOCATED = f"SELECT *, lower(mac) AS device FROM ({_UPDATES}) WHERE locationid IS NOT NULL AND mac IS NOT NULL"
 
+DEVICE_LOCATION_MOVES_SQL = f"""
+WITH u AS (SELECT * FROM ({_LOCATED}) WHERE recordtimestamp IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY value ORDER BY seq) = 1),
+o AS (SELECT *, lag(locationid) OVER w AS came_from, lag(recordtimestamp) OVER w AS prev FROM u
+      WINDOW w AS (PARTITION BY device ORDER BY recordtimestamp, seq))
+SELECT came_from AS from_location, locationid AS to_location, count(*) AS moves, count(DISTINCT device) AS devices,
+       avg((recordtimestamp - prev) / 1000.0)::DOUBLE AS mean_seconds
+FROM o WHERE came_from <> locationid GROUP BY 1, 2
+"""
+
+# Ten levels are more than the samples have.
+LOCATION_HIERARCHY_OCCUPANCY_SQL = f"""
+SELECT id AS locationid, make_timestamp(recordtimestamp * 1000)::DATE AS day, count(DISTINCT device) AS devices,
+       count(DISTINCT seq) AS updates
+FROM (SELECT *, decode(value)::JSON->>('$.deviceLocationUpdate.location' || repeat('.parent', k::INT) || '.locationId') AS id
+      FROM ({_LOCATED}), range(0, 10) AS r(k))
+WHERE recordtimestamp IS NOT NULL AND id IS NOT NULL GROUP BY 1, 2
+"""
+
 DEVICE_HOURLY_OCCUPANCY_SQL = f"""
 SELECT locationid, date_trunc('hour', make_timestamp(recordtimestamp * 1000)) AS hour,
        count(DISTINCT device) AS devices, count(*) AS updates

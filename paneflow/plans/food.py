@@ -85,6 +85,31 @@ def duplicated_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def dish_pairs(orders: DataFrame) -> DataFrame:
+    """Pairs of dishes in one order, with the orders that hold both, each, and the lift.
+
+    An order's dishes are those of all its rows; rows without an order id are left out.
+    Orders with the same dishes are counted together before any pair is formed.
+    """
+    dish = F.explode(F.transform(F.split("items", ";"), lambda x: strip_ws(clean_text(x)))).alias("dish")
+    lines = orders.where(F.col("order_id").isNotNull()).select("order_id", dish).where("dish <> ''")
+    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("dish")).alias("dishes"))
+    baskets = baskets.groupBy("dishes").agg(F.count("*").alias("orders"))
+
+    def with_later(a: Column, i: Column) -> Column:
+        later = F.slice("dishes", i + 2, F.size("dishes"))
+        return F.transform(later, lambda b: F.struct(a.alias("dish_a"), b.alias("dish_b")))
+
+    pairs = baskets.select("orders", F.inline(F.flatten(F.transform("dishes", with_later))))
+    pairs = pairs.groupBy("dish_a", "dish_b").agg(F.sum("orders").alias("orders_together"))
+    single = baskets.select("orders", F.explode("dishes").alias("dish")).groupBy("dish").agg(F.sum("orders").alias("n"))
+    for side in "ab":
+        pairs = pairs.join(single.toDF(f"dish_{side}", f"orders_{side}"), f"dish_{side}")
+    everything = baskets.select(F.sum("orders")).scalar()
+    lift = F.col("orders_together").cast("double") * everything / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("dish_a", "dish_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def append_to_table(df: DataFrame, table: str, database: str | None = None) -> None:
     """Append cleansed orders to a catalog table partitioned by
     ``ingest_date``, creating the database and table when missing.  Appends
@@ -113,6 +138,11 @@ def restaurant_daily_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_by_restaurant(read_table(spark, base_dir, "food_orders"))
 
 
+def dishes_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dishes ordered together, and how much more often than by chance."""
+    return dish_pairs(read_table(spark, base_dir, "food_orders"))
+
+
 def food_order_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order ids on more than one export row, with copies and distinct rows."""
     return duplicated_orders(read_table(spark, base_dir, "food_orders"))
@@ -147,6 +177,18 @@ SELECT restaurant, date, count(*) AS orders, count(*) FILTER (WHERE delivered) A
 FROM p WHERE date IS NOT NULL GROUP BY 1, 2
 """
 
+DISHES_ORDERED_TOGETHER_SQL = f"""
+WITH d AS (SELECT DISTINCT order_id, {strip(_clean_sql('item'))} AS dish
+           FROM (SELECT order_id, unnest(string_split(items, ';')) AS item FROM food_orders WHERE order_id IS NOT NULL)),
+u AS (SELECT * FROM d WHERE dish <> ''),
+s AS (SELECT dish, count(*) AS n FROM u GROUP BY 1)
+SELECT dish_a, dish_b, together AS orders_together, a.n AS orders_a, b.n AS orders_b,
+       together::DOUBLE * (SELECT count(DISTINCT order_id) FROM u) / (a.n::DOUBLE * b.n) AS lift
+FROM (SELECT x.dish AS dish_a, y.dish AS dish_b, count(*) AS together
+      FROM u x JOIN u y ON x.order_id = y.order_id AND x.dish < y.dish GROUP BY 1, 2)
+JOIN s a ON a.dish = dish_a JOIN s b ON b.dish = dish_b
+"""
+
 FOOD_ORDER_DUPLICATES_SQL = """
 SELECT order_id, count(*) AS copies, count(DISTINCT (customer_id, date, timestamp, order_id, items, amount, mode,
        restaurant, status, ratings, feedback)) AS distinct_rows

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paneflow.functions.feeds import GAME_FIELDS, with_game_fields
 from paneflow.functions.scoring import battle_points as battle_points_expr
 from paneflow.operators.panes import count_panes
-from paneflow.operators.sessions import count_gap_sessions, gap_sessions
+from paneflow.operators.sessions import count_gap_sessions
 from paneflow.plans.sqlparts import is_int, strip
 from paneflow.sources.tables import read_table
 
@@ -49,18 +49,16 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 def weapon_session_means(b: DataFrame, time_col: str = "event_ts", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Mean points per (game, player, weapon) session; a battle ``gap`` or
-    more after the previous one opens a new session."""
-    s = gap_sessions(
-        b, ["game_id", "player_id", "weapon"], time_col, gap_seconds,
-        {"_pts": ("sum", "points"), "battles": ("count", None)},
-    )
-    return s.select(
-        "game_id", "player_id", "weapon",
-        F.col("session_start").alias("window_start"),
-        (F.col("session_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("window_end"),
-        (F.col("_pts") / F.col("battles")).alias("avg_points"),
-        F.col("battles").cast("bigint").alias("battles"),
-    )
+    more after the previous one opens a new session.
+
+    Such a group never exceeds one game.  Spark's session windows join events exactly one
+    gap apart, so the window's gap is a microsecond shorter.
+    """
+    keys = ["game_id", "player_id", "weapon"]
+    window = F.session_window(time_col, f"{gap_seconds * 1_000_000 - 1} microseconds")
+    s = b.groupBy(*keys, window.alias("s")).agg(F.avg("points").alias("avg_points"), F.count("*").alias("battles"))
+    end = F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")
+    return s.select(*keys, F.col("s.start").alias("window_start"), end.alias("window_end"), "avg_points", "battles")
 
 
 def session_message(sessions: DataFrame) -> Column:
@@ -80,6 +78,22 @@ def per_weapon(b: DataFrame) -> DataFrame:
     )
 
 
+def weekly_retention(b: DataFrame) -> DataFrame:
+    """Active players per week since the week in which they first played.
+
+    Weeks start on Monday, UTC.  Battles are reduced to one row per player and week inside
+    each task, so a busy player costs no more than any other.
+    """
+    weeks = b.select("player_id", F.trunc(F.to_date("event_ts"), "week").alias("week")).distinct()
+    weeks = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("player_id")))
+    number = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_number")
+    active = weeks.groupBy("cohort_week", number).agg(F.count("*").alias("active"))
+    players = F.max(F.when(F.col("week_number") == 0, F.col("active"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("players", players).select(
+        "cohort_week", "week_number", "players", "active", (F.col("active") / F.col("players")).alias("retention")
+    )
+
+
 def matchups(b: DataFrame) -> DataFrame:
     """Battles and mean points per (weapon, opposing weapon)."""
     return b.groupBy("weapon", "opp_weapon").agg(
@@ -206,6 +220,11 @@ def weapon_matchups(spark: SparkSession, base_dir: str) -> DataFrame:
     return matchups(battles(_messages(spark, base_dir)))
 
 
+def player_weekly_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the players who started in a week still play in each later week."""
+    return weekly_retention(parsed(_messages(spark, base_dir)).where("valid"))
+
+
 def player_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per player: battles, games, play sessions and total points."""
     return per_player(battles(_messages(spark, base_dir)))
@@ -316,6 +335,15 @@ SELECT weapon, opp_weapon, count(*) AS battles, avg(points) AS avg_points
 FROM ({GAME_BATTLES_SQL}) GROUP BY 1, 2
 """
 
+PLAYER_WEEKLY_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT player_id, date_trunc('week', event_ts AT TIME ZONE 'UTC')::DATE AS week FROM ({GAME_BATTLES_SQL})),
+c AS (SELECT player_id, min(week) AS cohort_week FROM w GROUP BY 1)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_number, players, count(*) AS active,
+       count(*) / players::DOUBLE AS retention
+FROM w JOIN c USING (player_id) JOIN (SELECT cohort_week, count(*) AS players FROM c GROUP BY 1) USING (cohort_week)
+GROUP BY 1, 2, 3
+"""
+
 PLAYER_SESSION_STATS_SQL = f"""
 WITH b AS ({GAME_BATTLES_SQL}),
 o AS (SELECT player_id, event_ts, lag(event_ts) OVER (PARTITION BY player_id ORDER BY event_ts) AS prev FROM b)

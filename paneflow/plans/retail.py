@@ -34,6 +34,8 @@ SLIDING_LENGTH, SLIDING_EVERY = "30 seconds", "10 seconds"
 SESSION_GAP_SECONDS = 25
 PANE_EVERY = 5
 FIRST_DELAY_SECONDS = 10
+#: A forecast looks back this many weeks.
+FORECAST_WEEKS = 4
 
 
 def parsed(messages: DataFrame) -> DataFrame:
@@ -304,6 +306,36 @@ def lateness_by_hour(messages: DataFrame, late_after_seconds: float = 60.0) -> D
     )
 
 
+def demand_forecast(messages: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFrame:
+    """Pieces that each store is expected to sell per category on each of the next seven days.
+
+    A day's forecast is the mean demand on the same weekday of the last ``weeks`` weeks, or
+    of those since the feed's first day.  A weekday that the feed has not seen yet gets the
+    mean of all days.  The next day is the one after the latest arrival; sales dated later
+    are ignored, and repeated messages count once.
+    """
+    sales = valid_sales(messages.groupBy("value").agg(F.max("arrival_ts").alias("arrival_ts")))
+    keys = [strip_ws(c).alias(c) for c in ("store_id", "category")]
+    demand = sales.groupBy(*keys, F.to_date("event_ts").alias("day")).agg(
+        F.sum("pieces").alias("pieces"), F.max("arrival_ts").alias("arrival_ts")
+    )
+    last = F.to_date(demand.select(F.max("arrival_ts")).scalar())
+    first = demand.select(F.min("day")).scalar()
+    past = demand.withColumn("ago", F.date_diff(last, "day")).where("ago >= 0")
+    recent = F.when(F.col("ago") < 7 * weeks, F.col("pieces"))
+    same_day = [F.coalesce(F.sum(F.when(F.col("ago") % 7 == 7 - ahead, recent)), F.lit(0)) for ahead in range(1, 8)]
+    # 0 days ago is the same weekday as 7 days ahead.
+    pairs = past.groupBy("store_id", "category").agg(F.array(*same_day).alias("sums"))
+    pairs = pairs.select("*", F.posexplode("sums").alias("at", "sum"), (F.date_diff(last, first) + 1).alias("days"))
+    seen = F.least(F.lit(weeks), F.floor((F.col("days") + F.col("at")) / 7))
+    total = F.aggregate("sums", F.lit(0).cast("bigint"), lambda a, x: a + x)
+    pieces = F.when(seen > 0, F.col("sum") / seen).otherwise(total / F.col("days"))
+    return pairs.select(
+        "store_id", "category", F.date_add(last, F.col("at") + 1).alias("day"),
+        F.greatest(pieces, F.lit(0.0)).alias("pieces"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -373,6 +405,11 @@ def retail_profit_by_store_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return by_store_day(_messages(spark, base_dir))
 
 
+def retail_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pieces each store is expected to sell per category on each of the next seven days."""
+    return demand_forecast(_messages(spark, base_dir))
+
+
 def retail_loss_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales below buying rate, counted and totalled per category."""
     return losses(_messages(spark, base_dir))
