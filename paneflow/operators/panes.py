@@ -61,20 +61,20 @@ def rank_in_order(
     el = df.select(*keys, F.col(order), v.alias("_v")).withColumn(
         "_blk", F.floor(F.col(order) / F.lit(block_size))
     )
-    per_block = el.groupBy(*keys, "_blk").agg(
-        F.count(F.lit(1)).alias("_bc"), F.sum("_v").alias("_bs")
-    )
     w_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
-        F.col("_blk").alias("_oblk"),
-        F.coalesce(F.sum("_bc").over(w_blocks), F.lit(0)).alias("_oc"),
-        F.coalesce(F.sum("_bs").over(w_blocks), F.lit(0)).alias("_os"),
-    )
     w_local = Window.partitionBy(*keys, "_blk").orderBy(order)
     local = el.withColumn("_lr", F.row_number().over(w_local)).withColumn(
         "_lc", F.sum("_v").over(w_local.rowsBetween(Window.unboundedPreceding, 0))
     )
+    # The last element of a block holds the block's totals, so both halves of the join read
+    # the same shuffled elements.
+    last = local.withColumn("_n", F.count("*").over(Window.partitionBy(*keys, "_blk"))).where("_lr = _n")
+    offsets = last.select(
+        *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
+        F.col("_blk").alias("_oblk"),
+        F.coalesce(F.sum("_lr").over(w_blocks), F.lit(0)).alias("_oc"),
+        F.coalesce(F.sum("_lc").over(w_blocks), F.lit(0)).alias("_os"),
+    )
     cond = [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)]
     cond.append(F.col("_blk") == F.col("_oblk"))
     return local.join(offsets, on=cond, how="inner").select(

@@ -7,25 +7,7 @@ from pyspark.sql import functions as F
 
 
 def repeated_payloads(messages: DataFrame, value: str = "value", order: str = "seq") -> DataFrame:
-    """Payloads carried by more than one message, with the number of
-    messages and the smallest message number.
-
-    Exact byte equality decides, but payloads are not shuffled wholesale: a
-    first aggregation over a 64-bit digest (a few bytes per message, reduced
-    inside each task) finds the digests seen more than once, and only the
-    messages with those digests are grouped by their full bytes.  A digest
-    collision can only add candidates, which the exact grouping then sorts
-    out, so the result is exact.
-    """
-    digested = messages.select(F.col(value), F.col(order), F.xxhash64(F.col(value)).alias("_h"))
-    repeated = (
-        digested.groupBy("_h").agg(F.count(F.lit(1)).alias("_k"))
-        .where(F.col("_k") > 1)
-        .select("_h")
-    )
-    candidates = digested.join(repeated, on="_h", how="left_semi")
-    return (
-        candidates.groupBy(value)
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(order).alias("first_seq"))
-        .where(F.col("copies") > 1)
-    )
+    """Payloads carried by more than one message (equal bytes), with the number of messages
+    and the smallest message number."""
+    copies = messages.groupBy(value).agg(F.count("*").alias("copies"), F.min(order).alias("first_seq"))
+    return copies.where("copies > 1")

@@ -8,7 +8,8 @@ A plain window function would sort every event of a key in one task, which
 fails when one key holds a large share of the data.  Instead the timeline of
 each key is cut into fixed time blocks:
 
-1. events are sessionised inside each (key, block) -- a bounded sort;
+1. events of a key at the same time are summed up before the shuffle, and what is
+   left is sessionised inside each (key, block) -- a bounded sort;
 2. the local sessions are aggregated (mergeable measures only);
 3. the first local session of every block -- one row per block -- is
    ordered per key (blocks, not events) to decide whether it continues the
@@ -36,6 +37,7 @@ _MERGE = {
     "sum": F.sum,
     "min": F.min,
     "max": F.max,
+    "count": F.sum,  # of counts
 }
 
 
@@ -57,12 +59,12 @@ def _split_sessions(
     if block_us <= 0 or gap_us <= 0:
         raise ValueError("gap and block must be positive")
 
-    inputs = [F.unix_micros(F.col(ts)).alias("_t")]
-    for name, (kind, col) in measures.items():
-        if kind == "count":
-            continue
-        inputs.append((F.col(col) if isinstance(col, str) else col).alias(f"_m_{name}"))
-    ev = df.select(*[F.col(k) for k in keys], *inputs).where(F.col("_t").isNotNull())
+    sums = [
+        (F.count("*") if kind == "count" else _MERGE[kind](col)).alias(f"_m_{name}")
+        for name, (kind, col) in measures.items()
+    ]
+    ev = df.where(F.col(ts).isNotNull()).groupBy(*keys, F.unix_micros(F.col(ts)).alias("_t"))
+    ev = ev.agg(*sums) if sums else ev.agg(F.count("*")).select(*keys, "_t")
     ev = ev.withColumn("_blk", F.floor(F.col("_t") / F.lit(block_us)))
 
     # 1. Sessions inside each (key, block): a bounded sort per block.  The
@@ -86,10 +88,7 @@ def _split_sessions(
     # 2. Local sessions with partial measures (same partitioning: no shuffle).
     partial = [F.min("_t").alias("_ls"), F.max("_t").alias("_le")]
     for name, (kind, _) in measures.items():
-        if kind == "count":
-            partial.append(F.count(F.lit(1)).alias(f"_p_{name}"))
-        else:
-            partial.append(_MERGE[kind](f"_m_{name}").alias(f"_p_{name}"))
+        partial.append(_MERGE[kind](f"_m_{name}").alias(f"_p_{name}"))
     local = ev.groupBy(*keys, "_blk", "_lid", "_n", "_bmin", "_bmax", "_blast").agg(*partial)
     carried = [*keys, "_le", *[f"_p_{name}" for name in measures]]
 
@@ -139,8 +138,7 @@ def gap_sessions(
     joined = firsts.unionByName(rest).drop("_new")
     final = [F.max("_le").alias("_last")]
     for name, (kind, _) in measures.items():
-        merge = F.sum if kind == "count" else _MERGE[kind]
-        final.append(merge(f"_p_{name}").alias(name))
+        final.append(_MERGE[kind](f"_p_{name}").alias(name))
     out = joined.groupBy(*keys, "_start").agg(*final)
     return out.select(
         *keys,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneflow.operators.payloads import repeated_payloads
+from paneflow.plans import game
 from paneflow.session import new_run_dir
 from paneflow.sources.tables import read_table, read_table_stream
 from paneflow.streaming import jobs
@@ -40,6 +41,23 @@ def stream_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
+def game_score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the running battle counts of players and teams to two outputs and return their messages."""
+    run, outputs = new_run_dir(spark, "game_score_messages"), ("player", "team")
+    battles = game.battles(read_table_stream(spark, base_dir, "game_messages"))
+    jobs.wait([
+        jobs.publish(jobs.score_messages(battles, f"{name}_id"), f"{run}/{name}_checkpoint", target=f"{run}/{name}")
+        for name in outputs
+    ])
+    player, team = (
+        spark.read.schema("value binary").parquet(f"{run}/{name}").select(
+            F.lit(name).alias("output"), F.col("value").cast("string").alias("message")
+        )
+        for name in outputs
+    )
+    return player.union(team)
+
+
 def stream_to_text_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every device message as a text line and return the lines."""
     run = new_run_dir(spark, "stream_to_text_files")
@@ -70,6 +88,12 @@ UNION ALL
 SELECT 'device_messages', value, count(*), min(seq) FROM device_messages GROUP BY value HAVING count(*) > 1
 """
 
+GAME_SCORE_MESSAGES_SQL = f"""
+SELECT 'player' AS output, '(''' || player_id || ''', ' || score || ')' AS message FROM ({game.PLAYER_SCORES_SQL})
+UNION ALL
+SELECT 'team', '(''' || team_id || ''', ' || score || ')' FROM ({game.TEAM_SCORES_SQL})
+"""
+
 STREAM_RELAY_SQL = "SELECT value FROM game_messages"
 
 STREAM_TO_TEXT_FILES_SQL = "SELECT decode(value) AS line FROM device_messages"

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from paneflow.sources.sinks import as_messages
+
 
 def _start(writer, trigger: dict | None):
     trigger = trigger or {"availableNow": True}
@@ -108,9 +111,15 @@ def count_panes(
     key, emit ``(key, pane_index, score = n * pane_index)``.
 
     The only state per key is its running count, kept in the state store and
-    restored from the checkpoint on restart.  Events are consumed in Arrow
-    chunks and only counted, so a hot key never has its rows materialised.
+    restored from the checkpoint on restart.  Tasks count the events where they
+    are read, so of a hot key only its counts meet in one task.
     """
+
+    def counted(batches):
+        for batch in batches:
+            found = pa.table([batch.column(0)], names=[key]).group_by(key).aggregate([([], "count_all")])
+            yield from found.select([key, "count_all"]).rename_columns([key, "events"]).to_batches()
+
     out_schema = T.StructType([
         T.StructField(key, T.StringType()),
         T.StructField("pane_index", T.LongType()),
@@ -120,14 +129,15 @@ def count_panes(
 
     def step(k, chunks, state):
         seen = state.get[0] if state.exists else 0
-        total = seen + sum(len(c) for c in chunks)
+        total = seen + sum(int(c["events"].sum()) for c in chunks)
         state.update((total,))
         first, last = seen // n + 1, total // n
         if last >= first:
             idx = list(range(first, last + 1))
             yield pd.DataFrame({key: [k[0]] * len(idx), "pane_index": idx, score: [i * n for i in idx]})
 
-    return events.select(key).groupBy(key).applyInPandasWithState(
+    counts = events.select(key).mapInArrow(counted, f"`{key}` string, events long")
+    return counts.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -163,6 +173,12 @@ def publish(
     return w.start(target) if target else w.start()
 
 
+def score_messages(battles: DataFrame, key: str, n: int = 10) -> DataFrame:
+    """The running battle counts of each ``key`` as messages, like ``('PL_1', 10)``."""
+    text = F.concat(F.lit("('"), F.col(key), F.lit("', "), F.col("score").cast("string"), F.lit(")"))
+    return as_messages(count_panes(battles, key, n), text)
+
+
 def late_dropping_windows(
     sales: DataFrame, delay: str = "0 seconds", length: str = "20 seconds", time_col: str = "event_ts"
 ) -> DataFrame:
