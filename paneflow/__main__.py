@@ -7,9 +7,12 @@ Parquet table; cleansed tables are appended by ingestion day).
 
 Streams: ``python -m paneflow --stream NAME INPUT_DIR OUTPUT_PATH
 CHECKPOINT`` runs ``relay`` (game feed), ``text_lines`` or
-``device_locations`` (device feed) over what has arrived and stops; with
+``device_locations`` (device feed) over what has arrived and stops, or publishes the messages
+of ``retail_profit``, ``game_scores`` or ``weapon_sessions``; with
 ``--every SECONDS`` it keeps running with that trigger interval.  A rerun
-with the same checkpoint continues where the last one stopped.
+with the same checkpoint continues where the last one stopped.  ``--format kafka --option
+subscribe=TOPIC --option kafka.bootstrap.servers=HOSTS`` reads the feed from a broker instead
+of INPUT_DIR, and ``--output-format`` and ``--output-option`` publish to one.
 """
 
 from __future__ import annotations
@@ -20,18 +23,29 @@ from pyspark.sql import SparkSession
 
 from paneflow.jobs import JOBS
 from paneflow.sources import sinks
-from paneflow.sources.tables import read_table_stream
+from paneflow.sources.tables import read_message_stream, read_table_stream
 from paneflow.streaming import jobs as streams
+from paneflow.streaming import publishers
 
 # Streaming runners by name: the feed each one reads.
 STREAMS = {"relay": "game_messages", "text_lines": "device_messages", "device_locations": "device_messages"}
+PUBLISHERS = {
+    "retail_profit": ("store_messages", publishers.retail_profit),
+    "game_scores": ("game_messages", publishers.game_scores),
+    "weapon_sessions": ("game_messages", publishers.weapon_sessions),
+}
 
 
 def run_stream(spark: SparkSession, name: str, input_dir: str, output: str, checkpoint: str,
-               every: float | None) -> None:
+               every: float | None = None, fmt: str | None = None, options: dict | None = None,
+               output_format: str = "parquet", output_options: dict | None = None) -> None:
     trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
-    source = read_table_stream(spark, input_dir, STREAMS[name])
-    if name == "relay":
+    feed = PUBLISHERS[name][0] if name in PUBLISHERS else STREAMS[name]
+    source = read_message_stream(spark, fmt, options or {}) if fmt else read_table_stream(spark, input_dir, feed)
+    if name in PUBLISHERS:
+        messages = PUBLISHERS[name][1](source)
+        queries = publishers.publish_all(messages, output, checkpoint, output_format, output_options, trigger)
+    elif name == "relay":
         queries = [streams.relay(source, output, checkpoint, trigger)]
     elif name == "text_lines":
         queries = [streams.text_lines(source, output, checkpoint, trigger)]
@@ -53,12 +67,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--mode", default="errorifexists")
     parser.add_argument("--stream", action="store_true")
     parser.add_argument("--every", type=float, default=None)
+    parser.add_argument("--format")
+    parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument("--output-format", default="parquet")
+    parser.add_argument("--output-option", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
     if args.stream:
-        if args.job not in STREAMS or not (args.input_dir and args.output and args.checkpoint):
-            parser.error(f"--stream NAME INPUT_DIR OUTPUT_PATH CHECKPOINT with NAME in {sorted(STREAMS)}")
+        if args.job not in {**STREAMS, **PUBLISHERS} or not (args.input_dir and args.output and args.checkpoint):
+            parser.error(f"--stream NAME INPUT_DIR OUTPUT_PATH CHECKPOINT with NAME in {sorted({**STREAMS, **PUBLISHERS})}")
         spark = SparkSession.builder.appName(f"paneflow-stream-{args.job}").getOrCreate()
-        run_stream(spark, args.job, args.input_dir, args.output, args.checkpoint, args.every)
+        options, output_options = (dict(o.split("=", 1) for o in x) for x in (args.option, args.output_option))
+        run_stream(spark, args.job, args.input_dir, args.output, args.checkpoint, args.every,
+                   args.format, options, args.output_format, output_options)
         return
     if args.list or not args.job:
         for name, job in sorted(JOBS.items()):
@@ -75,6 +95,15 @@ def main(argv: list[str] | None = None) -> None:
         sinks.write_routes(df, args.output, mode=args.mode)
     elif job.sink == "daily_table":
         sinks.write_table(df, args.output, mode="append", partition_by=["ingest_date"])
+    elif job.sink == "history":
+        sinks.write_table(df, args.output, mode="append")
+    elif job.sink == "messages":
+        sinks.write_table(df, f"{args.output}/table", mode=args.mode)
+        text = df["message"] if "message" in df.columns else None
+        sinks.write_messages(sinks.as_messages(df, text), f"{args.output}/messages", mode=args.mode)
+    elif job.rejects:
+        sinks.write_table(df, f"{args.output}/table", mode=args.mode)
+        sinks.write_table(job.rejects(spark, args.input_dir), f"{args.output}/quarantine", mode=args.mode)
     else:
         sinks.write_table(df, args.output, mode=args.mode)
 

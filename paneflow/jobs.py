@@ -17,13 +17,16 @@ from paneflow.plans import attendance, bank, device, feeds, food, game, payroll,
 @dataclass(frozen=True)
 class Job:
     run: Callable[[SparkSession, str], DataFrame]
-    sink: str  # "lines", "routes", "table"
+    # "table", "lines", "routes", "daily_table" and "history" (both appended to), or
+    # "messages" (the table and a message per row)
+    sink: str
     doc: str
+    rejects: Callable[[SparkSession, str], DataFrame] | None = None  # goes to a quarantine beside the table
 
 
-def _job(fn, sink: str = "table") -> Job:
+def _job(fn, sink: str = "table", rejects=None) -> Job:
     first_paragraph = (fn.__doc__ or "").strip().split("\n\n")[0]
-    return Job(fn, sink, " ".join(first_paragraph.split()))
+    return Job(fn, sink, " ".join(first_paragraph.split()), rejects)
 
 
 JOBS: dict[str, Job] = {
@@ -54,21 +57,25 @@ JOBS: dict[str, Job] = {
     "customer_name_conflicts": _job(bank.customer_name_conflicts),
     "loan_payment_delays": _job(bank.loan_payment_delays),
     "card_utilisation_by_type": _job(bank.card_utilisation_by_type),
+    "card_unpaid_balance": _job(bank.card_unpaid_balance),
     "card_monthly_points": _job(bank.card_monthly_points),
     "bank_input_rejects": _job(bank.bank_input_rejects),
     "card_default_risk_model": _job(risk.card_default_risk_model),
+    "card_default_risk_model_eval": _job(risk.card_default_risk_model_eval, "history"),
     "clean_food_orders": _job(food.clean_food_orders, "daily_table"),
     "restaurant_daily_orders": _job(food.restaurant_daily_orders),
+    "dishes_ordered_together": _job(food.dishes_ordered_together),
     "food_order_duplicates": _job(food.food_order_duplicates),
-    "game_messages_parsed": _job(game.game_messages_parsed),
+    "game_messages_parsed": _job(game.game_messages_parsed, rejects=game.game_message_rejects),
     "game_message_rejects": _job(game.game_message_rejects),
     "battle_points": _job(game.battle_points),
-    "player_scores": _job(game.player_scores),
-    "team_scores": _job(game.team_scores),
+    "player_scores": _job(game.player_scores, "messages"),
+    "team_scores": _job(game.team_scores, "messages"),
     "weapon_sessions": _job(game.weapon_sessions),
     "weapon_sessions_by_arrival": _job(game.weapon_sessions_by_arrival),
-    "weapon_session_messages": _job(game.weapon_session_messages),
+    "weapon_session_messages": _job(game.weapon_session_messages, "messages"),
     "mean_points_per_weapon": _job(game.mean_points_per_weapon),
+    "player_weekly_retention": _job(game.player_weekly_retention),
     "player_session_stats": _job(game.player_session_stats),
     "weapon_matchups": _job(game.weapon_matchups),
     "team_game_totals": _job(game.team_game_totals),
@@ -79,13 +86,15 @@ JOBS: dict[str, Job] = {
     "device_locations_dedup": _job(device.device_locations_dedup),
     "device_message_rejects": _job(device.device_message_rejects),
     "device_hourly_occupancy": _job(device.device_hourly_occupancy),
+    "device_location_moves": _job(device.device_location_moves),
+    "location_hierarchy_occupancy": _job(device.location_hierarchy_occupancy),
     "device_occupancy_approx": _job(device.device_occupancy_approx),
     "device_latest_positions": _job(device.device_latest_positions),
     "device_dwell_sessions": _job(device.device_dwell_sessions),
     "device_visit_durations": _job(device.device_visit_durations),
-    "store_messages_parsed": _job(retail.store_messages_parsed),
+    "store_messages_parsed": _job(retail.store_messages_parsed, rejects=retail.store_message_rejects),
     "store_message_rejects": _job(retail.store_message_rejects),
-    "retail_profit_tumbling": _job(retail.retail_profit_tumbling),
+    "retail_profit_tumbling": _job(retail.retail_profit_tumbling, "messages"),
     "retail_profit_sliding": _job(retail.retail_profit_sliding),
     "retail_profit_sessions": _job(retail.retail_profit_sessions),
     "retail_profit_every_five": _job(retail.retail_profit_every_five),
@@ -95,6 +104,7 @@ JOBS: dict[str, Job] = {
     "retail_profit_late_dropped": _job(retail.retail_profit_late_dropped),
     "retail_profit_by_publish_time": _job(retail.retail_profit_by_publish_time),
     "retail_profit_by_store_day": _job(retail.retail_profit_by_store_day),
+    "retail_demand_forecast": _job(retail.retail_demand_forecast),
     "retail_loss_summary": _job(retail.retail_loss_summary),
     "store_message_lateness": _job(retail.store_message_lateness),
     "redelivered_messages": _job(feeds.redelivered_messages),

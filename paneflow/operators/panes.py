@@ -76,7 +76,7 @@ def rank_in_order(
         F.coalesce(F.sum("_lc").over(w_blocks), F.lit(0)).alias("_os"),
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)]
-    cond.append(F.col("_blk") == F.col("_oblk"))
+    cond.append(F.col("_blk").eqNullSafe(F.col("_oblk")))
     return local.join(offsets, on=cond, how="inner").select(
         *keys,
         order,

@@ -16,7 +16,7 @@ from paneflow.operators.payloads import repeated_payloads
 from paneflow.plans import game
 from paneflow.session import new_run_dir
 from paneflow.sources.tables import read_table, read_table_stream
-from paneflow.streaming import jobs
+from paneflow.streaming import jobs, publishers
 
 FEEDS = ("store_messages", "game_messages", "device_messages")
 
@@ -43,14 +43,11 @@ def stream_relay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def game_score_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the running battle counts of players and teams to two outputs and return their messages."""
-    run, outputs = new_run_dir(spark, "game_score_messages"), ("player", "team")
-    battles = game.battles(read_table_stream(spark, base_dir, "game_messages"))
-    jobs.wait([
-        jobs.publish(jobs.score_messages(battles, f"{name}_id"), f"{run}/{name}_checkpoint", target=f"{run}/{name}")
-        for name in outputs
-    ])
+    run = new_run_dir(spark, "game_score_messages")
+    outputs = publishers.game_scores(read_table_stream(spark, base_dir, "game_messages"))
+    jobs.wait(publishers.publish_all(outputs, f"{run}/out", f"{run}/checkpoint"))
     player, team = (
-        spark.read.schema("value binary").parquet(f"{run}/{name}").select(
+        spark.read.schema("value binary").parquet(f"{run}/out/{name}").select(
             F.lit(name).alias("output"), F.col("value").cast("string").alias("message")
         )
         for name in outputs

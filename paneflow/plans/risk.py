@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from paneflow.functions.dates import parse_dmy
 from paneflow.functions.scoring import card_points
 from paneflow.plans.bank import short_paid
+from paneflow.session import saved
 from paneflow.sources.tables import read_table
 
 FEATURES = [
@@ -38,6 +40,9 @@ FEATURES = [
     "h1_missing_payments",
 ]
 HOLDOUT_PERCENT = 20
+#: Statements paid before this day are history, later ones the outcome.
+OUTCOME_FROM = "2026-07-01"
+FOLDS = 5
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -47,7 +52,7 @@ def _ratio(num: Column, den: Column) -> Column:
 def statement_lines(cards: DataFrame) -> DataFrame:
     return cards.select(
         "customer_id",
-        F.month(parse_dmy("payment_date")).alias("month"),
+        (parse_dmy("payment_date") < F.lit(OUTCOME_FROM).cast("date")).alias("history"),
         card_points().alias("points"),
         _ratio(F.col("spent"), F.col("max_limit")).alias("utilisation"),
         F.when(F.coalesce(short_paid(), F.lit(False)), 1.0).otherwise(0.0).alias("short"),
@@ -55,14 +60,14 @@ def statement_lines(cards: DataFrame) -> DataFrame:
         _ratio(F.coalesce("cash_withdrawn", F.lit(0)), F.col("max_limit")).alias("cash"),
         _ratio(F.col("payment_cleared"), F.col("spent")).alias("repaid"),
         F.col("payment_cleared").isNull().alias("missing"),
-    ).where(F.col("month").isNotNull())
+    ).where(F.col("history").isNotNull())
 
 
 def customer_features(cards: DataFrame) -> DataFrame:
     """First-half features and the second-half label per customer (null
     label when the customer has no second-half statement)."""
     lines = statement_lines(cards)
-    h1 = F.col("month") <= 6
+    h1 = F.col("history")
     agg = lines.groupBy("customer_id").agg(
         F.count_if(h1).alias("h1_statements"),
         F.avg(F.when(h1, F.col("utilisation"))).alias("h1_utilisation"),
@@ -113,6 +118,45 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
+def cross_validated(features: DataFrame, folds: int = FOLDS) -> DataFrame | None:
+    """Every customer with a known outcome, scored by a model that never saw them.
+
+    None if all customers fall into one fold, as nothing is left to learn from.
+    """
+    known = saved(features.where("defaulted_h2 is not null").withColumn("fold", F.pmod(F.hash("customer_id"), F.lit(folds))))
+    present = [r["fold"] for r in known.select("fold").distinct().collect()]  # at most ``folds``
+    scored = None
+    for fold in present if len(present) > 1 else []:
+        rows = known.withColumn("split", F.when(F.col("fold") == fold, "holdout").otherwise("train"))
+        part = score(fit(rows), rows.where("split = 'holdout'")).select("customer_id", "risk_score", "predicted_defaulter", "defaulted_h2")
+        scored = part if scored is None else scored.union(part)
+    return scored
+
+
+def evaluation(features: DataFrame) -> DataFrame:
+    """Cross-validated accuracy and area under the ROC curve, as one row with the run's time.
+
+    Accuracy is null without customers to learn from, the area also if all or none defaulted.
+    """
+    known = features.agg(F.count("defaulted_h2"), F.coalesce(F.sum("defaulted_h2"), F.lit(0))).first()
+    customers, defaulters, accuracy, auc = int(known[0]), int(known[1]), None, None
+    scored = cross_validated(features)
+    if scored is not None:
+        scored = saved(scored.withColumn("label", F.col("defaulted_h2").cast("double")))
+        accuracy = scored.agg(F.avg((F.col("predicted_defaulter") == F.col("defaulted_h2")).cast("double"))).first()[0]
+        if 0 < defaulters < customers:
+            auc = BinaryClassificationEvaluator(rawPredictionCol="risk_score", labelCol="label", numBins=0).evaluate(scored)
+    row = features.sparkSession.createDataFrame(
+        [(customers, defaulters, accuracy, auc)], "customers bigint, defaulters bigint, accuracy double, auc double"
+    )
+    return row.select(F.current_timestamp().alias("run_ts"), "*")
+
+
+def card_default_risk_model_eval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy and AUC of the card risk model, to follow its quality from run to run."""
+    return evaluation(customer_features(read_table(spark, base_dir, "card_statements")))
+
+
 def card_default_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk score per card customer for becoming a card defaulter in the
     second half-year, from first half-year statements."""

@@ -44,6 +44,12 @@ def read_table_stream(
     return reader.parquet(path)
 
 
+def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+    """Streaming read of a feed's ``value`` through any connector, such as ``kafka``."""
+    use_utc(spark)
+    return spark.readStream.format(fmt).options(**options).load()
+
+
 def _is_local_file(path: str) -> bool:
     import os
 
