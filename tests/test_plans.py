@@ -1,6 +1,7 @@
 """Physical plans of the built-in jobs: no Python evaluation, filters and
 column pruning reach the scans."""
 
+import re
 import pytest
 
 from paneflow.jobs import JOBS
@@ -53,8 +54,12 @@ def test_feed_scans_read_only_needed_columns(spark):
 
 
 def test_sessions_shuffle_events_once(spark):
-    from paneflow.plans import game
+    from paneflow.plans import game, retail
 
-    plan = final_plan(game.weapon_sessions(spark, sf_dir("sf0.001")))
-    assert "ReusedExchange" in plan
+    plan = final_plan(game.weapon_sessions(spark, sf_dir("sf0.001"))).split("Initial Plan")[0]
     assert plan.count("FileScan parquet") == 1
+    plan = final_plan(retail.retail_profit_sessions(spark, sf_dir("sf0.001"))).split("Initial Plan")[0]
+    assert "ReusedExchange" in plan and plan.count("FileScan parquet") == 1
+    # Sales of a category in the same second are summed up before they are put in order.
+    ordered = plan[plan.index("lag(_t"):]
+    assert re.search(r"partial_sum\((profit|\(+sell_price)", ordered)
