@@ -2,6 +2,7 @@
 column pruning reach the scans."""
 
 import re
+
 import pytest
 
 from paneflow.jobs import JOBS
