@@ -54,8 +54,20 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return copies.orderBy("copy.position", "document.doc_id").select("document.*")
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of files that Spark wrote, sorted as they were written.
+
+    Reading deals files to tasks by size.  The numbers in a file's name are those of the
+    task that wrote it and of the file within the task.
+    """
+    file = docs.metadataColumn("_metadata")
+    number = lambda pattern: F.regexp_extract(file["file_name"], pattern, 1).try_cast("long")
+    return docs.orderBy(number(r"^part-(\d+)"), number(r"-c(\d+)\."), file["file_name"], file["row_index"])
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack_examples(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    """Sequences are numbered in the order of training, in which ``docs`` were written."""
+    return packing.pack_examples(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
 
 
 STAGES = [

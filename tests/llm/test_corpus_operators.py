@@ -304,3 +304,25 @@ def test_pipeline_stages_take_nulls(spark, scratch, column):
         stage(spark, docs, scratch).write.parquet(f"{scratch}/{number}")
         docs = spark.read.parquet(f"{scratch}/{number}")
         assert docs.columns == columns and docs.count() > 0
+
+
+def test_pipeline_packs_in_the_order_of_training(spark, tmp_path, monkeypatch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    import corpus_pipeline
+
+    tokenizer = Tokenizer(models.WordLevel({f"w{i}": i + 2 for i in range(400)} | {"[UNK]": 0}, "[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / packing.TOKENIZER))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    # Later files are larger, and the largest are read first.
+    rows = [(i, " ".join(words(i, 100 + i // 10))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    assert len(mixed.inputFiles()) == 8
+    assert [r.doc_id for r in mixed.select("doc_id").collect()] != list(range(4000))
+    assert [r.doc_id for r in corpus_pipeline.in_written_order(mixed).collect()] == list(range(4000))
+    packed = corpus_pipeline.pack(spark, mixed, "").select("id", "sequence_id").toPandas()
+    quarters = np.array_split(packed.sort_values("sequence_id", kind="stable").id.to_numpy(), 4)
+    assert [int(part.mean() // 1000) for part in quarters] == [0, 1, 2, 3]
