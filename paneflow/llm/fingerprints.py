@@ -61,13 +61,12 @@ def _level(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
         length = np.diff(runs, append=len(symbols)).astype(np.uint64)
         single = symbols[runs].astype(np.uint64)
         symbols = np.where(length > 1, mixed(single * _ODD + length), single)
-    if symbols.dtype == np.uint8:
-        labels = symbols
-    else:
-        left = np.empty_like(symbols)
-        left[1:] = symbols[:-1]
-        left[first] = ~symbols[first]
-        labels = _toss(left, symbols)
+    # Bytes are tossed as often as names, whatever other texts are cut in the same call.
+    symbols = symbols.astype(np.uint64, copy=False)
+    left = np.empty_like(symbols)
+    left[1:] = symbols[:-1]
+    left[first] = ~symbols[first]
+    labels = _toss(left, symbols)
     for _ in range(3):
         labels = _toss_small(labels, first)
     labels = labels.astype(np.int16)
@@ -76,7 +75,7 @@ def _level(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     begin = np.zeros(len(labels), bool)
     begin[1:] = (labels[1:] > labels[:-1]) & (labels[1:] > right[1:])
     begin[first] = True
-    return _named(symbols.astype(np.uint64), np.flatnonzero(begin)), np.cumsum(begin)[first] - 1
+    return _named(symbols, np.flatnonzero(begin)), np.cumsum(begin)[first] - 1
 
 
 def fingerprints(texts: list[str | None]) -> np.ndarray:

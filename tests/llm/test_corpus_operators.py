@@ -146,6 +146,12 @@ def test_fingerprints_follow_the_text(spark):
     assert got[0] == got[1] == 1 and got[2] > 0.85 and 0.35 < got[3] < 0.85 and got[4] < 0.25 and got[5] == got[6] == 0
 
 
+def test_fingerprint_does_not_depend_on_other_texts():
+    text = "the quick brown fox jumps over a lazy dog and runs from the big bad wolf into the dark forest"
+    alone, beside = fingerprints.fingerprints([text])[0], fingerprints.fingerprints([text, "hello"])[0]
+    assert (alone == beside).all()
+
+
 def test_mix_meets_targets_and_caps(spark):
     rows = [(i, s, n) for i, (s, n) in enumerate([("a", 10)] * 3 + [("b", 100)] * 20 + [("c", 7)] * 90 + [(None, 50)] * 9 + [("d", 0), ("d", None)])]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
