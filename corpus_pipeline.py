@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneflow.llm import curriculum, language, near_duplicates, packing, toxicity
-from paneflow.session import new_run_dir
+from paneflow.session import new_run_dir, saved
 from paneflow.sources.tables import read_table
 
 #: Lead of a language over the next from which a text is clearly in it.
@@ -38,9 +38,15 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group stays; so do rows without an id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id <> id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group stays: that with the smallest id, or any if none has an id."""
+    # Ids may repeat or be missing, so rows are told apart by keys of their own.  These are
+    # saved, as they would change if the rows were read in another order.
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    groups = near_duplicates.near_duplicate_groups(rows.select("row", "document.text"), "row")
+    ids = rows.select(F.col("row").alias("id"), "document.doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))["id"]
+    kept = groups.join(ids, "id").groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -332,3 +332,13 @@ def test_pipeline_packs_in_the_order_of_training(spark, tmp_path, monkeypatch):
     packed = corpus_pipeline.pack(spark, mixed, "").select("id", "sequence_id").toPandas()
     quarters = np.array_split(packed.sort_values("sequence_id", kind="stable").id.to_numpy(), 4)
     assert [int(part.mean() // 1000) for part in quarters] == [0, 1, 2, 3]
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(words(i, 40)) for i in range(4)]
+    rows = [(7, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (9, texts[2]), (None, texts[2]), (3, texts[2]), (5, texts[3]), (6, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([rows[0], rows[2], (3, texts[2]), rows[7], rows[8], rows[9]], key=str)
