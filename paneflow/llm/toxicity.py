@@ -30,13 +30,41 @@ _LETTER = np.arange(256) >= 128
 _LETTER[65:91] = _LETTER[97:123] = True
 
 
+def _inner_starts(raw: np.ndarray) -> np.ndarray:
+    """Where pieces start in text that may have no spaces between words.
+
+    Such text is a stretch of bytes from 128 up that has characters of three bytes or more,
+    or is longer than a whole word.  Each of its characters starts a piece, and so does what
+    follows it.  Pieces overlap, as they are as long as a whole word.
+    """
+    foreign = raw >= 128
+    edges = np.flatnonzero(foreign[1:] != foreign[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return starts
+    dense = (np.maximum.reduceat(raw, starts) >= 0xE0) | (ends - starts > BEGINNINGS[-1])
+    inside = np.zeros(len(raw), np.int8)
+    inside[starts[dense]], inside[ends[dense]] = 1, -1
+    characters = np.flatnonzero((np.cumsum(inside, dtype=np.int8) > 0) & (raw & 0xC0 != 0x80))
+    return np.concatenate([characters, ends[dense & _LETTER[raw[ends]]]])
+
+
 def beginnings(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Number of the text and hash of every word beginning; words are runs of letters."""
+    """Number of the text and hash of every word beginning.
+
+    Words are runs of letters.  Where a script has no spaces, pieces from every character
+    on count as words too, so the whole text is seen.
+    """
     parts = [(t or "").encode() for t in texts]
     raw = np.frombuffer(b" " + b" ".join(parts) + b" " * (BEGINNINGS[-1] + 1), np.uint8)
     letter = _LETTER[raw]
     edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    starts, ends = edges[::2], edges[1::2]
+    inner = _inner_starts(raw)
+    if len(inner):
+        starts = np.union1d(starts, inner)
+        ends = ends[np.searchsorted(ends, starts, "right")]
+    lengths = ends - starts
     owner = np.searchsorted(np.cumsum([1] + [len(p) + 1 for p in parts]), starts, "right") - 1
     total, found, owners = np.zeros(len(starts), np.uint64), [], []
     for j in range(BEGINNINGS[-1]):

@@ -253,6 +253,17 @@ def test_chain_on_held_out_text(spark):
     assert docs.select(nothing("text")["rude"].alias("p")).distinct().first().p == 0.5
 
 
+def test_text_without_spaces_is_seen_whole():
+    # Made-up text in scripts without spaces, with a long word, and mixed with Latin.
+    mixed = "我们都用telephone打电话给朋友"
+    for text, part in [("今天天气很好我们去公园散步吧", "公园"), ("วันนี้อากาศดีมาก", "ดี"), ("ж" * 20 + "щук", "щук"), (mixed, "teleph"), (mixed, "朋友")]:
+        owner, found = toxicity.beginnings(["before", text, "after"])
+        six_bytes = toxicity.beginnings([part])[1][2]
+        assert six_bytes in found[owner == 1] and set(owner) == {0, 1, 2}
+    owner, found = toxicity.beginnings(["élève créée Straße"])
+    assert len(found) == 4 * 3
+
+
 def test_url_rules(spark):
     urls = ["http://Example.COM/en/x", "http://www.example.com/en/1?q", "http://a.net/es/", "https://net/fr/#t", "http://notexample.com/en/", "http://a.org/en/", "no scheme", None, "x://", "http://b.com", "http://b.com/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit("clash"))
