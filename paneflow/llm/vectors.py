@@ -116,16 +116,18 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     Both inputs have ``id`` (long) and ``vector`` (array of long).  Candidates are all
     vectors as long as the query except those with its id; ties go to the smaller id, and a
-    query with fewer candidates gets them all.  Null ids or vectors take no part, and an
-    empty table gives no rows.
+    query with fewer candidates gets them all.  Null ids and null or empty vectors take no
+    part, repeated rows count once, and an empty table gives no rows.  An id is expected to
+    have one vector.
     """
     spark = vectors.sparkSession
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = "width long, ids binary, vectors binary"
-    usable = "id is not null and vector is not null"
-    stored = vectors.where(usable).select("id", "vector").mapInArrow(_blocks(VECTORS), blocks)
+    usable = "id is not null and size(vector) > 0"
+    vectors, queries = (x.where(usable).select("id", "vector").distinct() for x in (vectors, queries))
+    stored = vectors.mapInArrow(_blocks(VECTORS), blocks)
     stored = stored.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))
-    asked = queries.where(usable).select("id", "vector").repartition(slots, "id").mapInArrow(_blocks(QUERIES), blocks)
+    asked = queries.repartition(slots, "id").mapInArrow(_blocks(QUERIES), blocks)
     # Every block of queries visits every slot of stored blocks.
     asked = asked.select(
         "width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),

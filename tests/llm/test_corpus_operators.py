@@ -94,6 +94,14 @@ def test_vectors_equal_brute_force(spark):
     assert vectors.top_inner_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_and_empty_vectors(spark):
+    rows = [(i, [i, 1]) for i in range(1, 9)]
+    table = spark.createDataFrame([*rows, rows[6], (20, []), (21, [])], "id long, vector array<long>")
+    queries = table.where("id in (1, 20)").union(table.where("id = 1"))
+    got = vectors.top_inner_products(table, queries).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(1, n + 1, i, i + 1) for n, i in enumerate([8, 7, 6, 5, 4])]
+
+
 PAGES = "page_id long, url string, payload binary, digest string"
 
 
