@@ -30,7 +30,8 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 def letters(text: str | None) -> bytes:
     """The lower-cased words of a text, with one space around each."""
     words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    return f" {words} ".encode() if words else b""
+    # Numerals such as a half or a superscript two are no digits to the pattern.
+    return f" {words} ".encode() if any(map(str.isalpha, words)) else b""
 
 
 def suffix_automaton(sample: np.ndarray, symbols: int) -> np.ndarray:

@@ -3,7 +3,8 @@
 Every sequence has three limits at once: tokens, segments and loss-bearing tokens.  A
 sequence is filled by the dot-product rule of vector bin packing: of the waiting examples
 that fit, take the one whose needs match best what is left of all limits.  When none fits,
-the best one is cut and its rest waits on.  Tasks pack the rows of their own partition
+the best one is cut and its rest waits on.  A sequence that can't be filled, as it has its
+number of segments, ends at a power of two and needs no padding either.  Tasks pack the rows of their own partition
 with a bounded number of waiting examples, so nothing is shuffled.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,11 @@ WORDS = 1_000_000
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether a letter is last after the tokenizer has composed and lower-cased the word."""
+    return word[-1:].isalpha() and (word.isascii() or normalize("NFC", word).lower()[-1].isalpha())
+
+
 class _Words(dict):
     """The token ids of a word as little-endian 32-bit numbers, worked out on first use."""
 
@@ -50,7 +57,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS:
             self.clear()
-        if word[-1] in ".," and word[-2:-1].isalpha():
+        if word[-1] in ".," and _ends_in_letter(word[:-1]):
             found = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word.isalpha() and not word.islower():
             found = self[word.lower()]
@@ -91,9 +98,26 @@ class _Packer:
         tokens = len(ids) // 4
         self.needs = np.vstack([self.needs, (tokens, 1, tokens - loss_from)])
 
+    def take_back(self, tokens: int, first: int) -> None:
+        """Let the last ``tokens`` tokens of the pieces from ``first`` on wait again."""
+        while tokens and len(self.pieces) > first:
+            key, start, length, ids, of, sequence, offset, loss, loss_from = self.pieces.pop()
+            kept = max(0, length - tokens)
+            tokens -= length - kept
+            if kept:
+                loss = max(0, kept - max(0, loss_from - start))
+                self.pieces.append((key, start, kept, ids, of, sequence, offset, loss, loss_from))
+            # The rest of this example may still wait; its parts then go on as one.
+            rest = next((i for i, x in enumerate(self.waiting) if x[1] is ids and x[3] == start + length), None)
+            if rest is None:
+                self.add(key, ids, loss_from)
+                rest = -1
+            self.waiting[rest][3] = start + kept
+            self.needs[rest] = of - start - kept, 1, of - max(loss_from, start + kept)
+
     def fill(self, tokens: int) -> None:
         """Make one sequence of at most ``tokens`` tokens."""
-        left, offset = np.minimum(self.limits, (tokens, np.inf, np.inf)), 0
+        left, offset, first = np.minimum(self.limits, (tokens, np.inf, np.inf)), 0, len(self.pieces)
         while self.waiting and left[0] >= 1 and left[1] >= 1:
             match = (self.needs / self.limits) @ (left / self.limits)
             fits = (self.needs <= left).all(axis=1)
@@ -106,7 +130,7 @@ class _Packer:
             if not length:
                 break
             loss = max(0, length - bare)
-            self.pieces.append((key, start, length, ids, len(ids) // 4, self.sequence, offset, loss))
+            self.pieces.append((key, start, length, ids, len(ids) // 4, self.sequence, offset, loss, loss_from))
             left -= (length, 1, loss)
             offset += length
             self.needs[best] -= (length, 0, loss)
@@ -117,6 +141,8 @@ class _Packer:
                 last = self.waiting.pop()
                 if best < len(self.waiting):
                     self.waiting[best] = last
+        if 0 < offset < self.limits[0]:
+            self.take_back(offset - _sequence_length(offset, int(self.limits[0])), first)
         self.sequence += 1
 
     def finish(self) -> None:
@@ -127,7 +153,7 @@ class _Packer:
 
     def rows(self, key_type: pa.DataType) -> pa.RecordBatch:
         pieces, self.pieces = self.pieces, []
-        keys, start, length, ids, of, sequence, offset, loss = zip(*pieces, strict=True) if pieces else [()] * 8
+        keys, start, length, ids, of, sequence, offset, loss, _ = zip(*pieces, strict=True) if pieces else [()] * 9
         cut = [x[4 * a : 4 * (a + n)] for x, a, n in zip(ids, start, length, strict=True)]
         numbers = [pa.array(x, pa.int64()) for x in (start, length, of, sequence, offset, loss)]
         names = ["id", "ids", "start", "length", "example_tokens", "sequence_id", "offset", "loss_tokens"]
