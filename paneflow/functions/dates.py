@@ -10,6 +10,13 @@ from paneflow.functions.text import strip_ws
 # Day-month-year with a one- or two-digit day and month and a four-digit year.
 DMY_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 DMY_FORMAT = "d-M-yyyy"
+#: Milliseconds of the years 1 to 9999, the times that every reader of a timestamp accepts.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def is_time(ms: Column | str) -> Column:
+    """Whether a number of milliseconds since 1970 is a timestamp; null for a null."""
+    return (F.col(ms) if isinstance(ms, str) else ms).between(FIRST_MS, LAST_MS)
 
 
 def parse_dmy(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paneflow.functions.dates import FIRST_MS, LAST_MS
 from paneflow.functions.text import is_integer_text, strip_ws
 
 # Field order of a retail sales line.
@@ -72,7 +73,7 @@ GAME_LINE = _line_pattern(
 
 def _with_line_fields(df: DataFrame, text: Column, pattern: str, fields: list[Column], numbers: list[str]) -> DataFrame:
     """Split lines that match ``pattern`` and emit ``fields`` of ``_parts``.  ``valid`` also
-    needs every number to fit its type.  The one-row generator keeps later filters from
+    needs every number to fit its type and ``unix_ts`` to be a time.  The one-row generator keeps later filters from
     repeating the split."""
     fits = F.coalesce(text.rlike(pattern), F.lit(False))
     out = df.withColumn("_parts", F.when(fits, F.split(text, ",", -1)))
@@ -81,7 +82,11 @@ def _with_line_fields(df: DataFrame, text: Column, pattern: str, fields: list[Co
     for name in numbers:
         valid = valid & F.col(name).isNotNull()
     names = [c for c in out.columns if c not in df.columns]
-    return out.select(*df.columns, valid.alias("valid"), *names).withColumn("event_ts", F.timestamp_seconds("unix_ts"))
+    seconds = F.col("unix_ts")
+    timed = seconds.between(FIRST_MS // 1000, LAST_MS // 1000)
+    return out.select(*df.columns, (valid & F.coalesce(timed, F.lit(False))).alias("valid"), *names).withColumn(
+        "event_ts", F.timestamp_seconds(F.when(timed, seconds))
+    )
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -156,6 +161,8 @@ def with_device_fields(df: DataFrame) -> DataFrame:
     generator, so filters on its fields stay above it instead of being
     pushed into the scan as repeated parses of the same text.
     """
+    # An object may repeat a key; the last one counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = payload_text()
     ok = F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(False)) & is_json_object(text)
     record = F.struct(ok.alias("json_ok"), F.when(ok, F.from_json(text, DEVICE_SCHEMA)).alias("_j"))

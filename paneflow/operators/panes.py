@@ -64,7 +64,7 @@ def rank_in_order(
     w_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     w_local = Window.partitionBy(*keys, "_blk").orderBy(order)
     local = el.withColumn("_lr", F.row_number().over(w_local)).withColumn(
-        "_lc", F.sum("_v").over(w_local.rowsBetween(Window.unboundedPreceding, 0))
+        "_lc", F.try_sum("_v").over(w_local.rowsBetween(Window.unboundedPreceding, 0))
     )
     # The last element of a block holds the block's totals, so both halves of the join read
     # the same shuffled elements.
@@ -73,7 +73,7 @@ def rank_in_order(
         *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
         F.col("_blk").alias("_oblk"),
         F.coalesce(F.sum("_lr").over(w_blocks), F.lit(0)).alias("_oc"),
-        F.coalesce(F.sum("_lc").over(w_blocks), F.lit(0)).alias("_os"),
+        F.coalesce(F.try_sum("_lc").over(w_blocks), F.lit(0)).alias("_os"),
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)]
     cond.append(F.col("_blk").eqNullSafe(F.col("_oblk")))
@@ -100,7 +100,7 @@ def every_n_discarding(
     ranked = rank_in_order(df, keys, order, value, block_size)
     grouped = ranked.groupBy(
         *keys, (F.floor((F.col("_rank") - 1) / n) + 1).cast("bigint").alias("pane_index")
-    ).agg(F.sum("_v").alias(total), F.count(F.lit(1)).alias("_k"))
+    ).agg(F.try_sum("_v").alias(total), F.count(F.lit(1)).alias("_k"))
     return grouped.where(F.col("_k") == n).drop("_k")
 
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 _MERGE = {
-    "sum": F.sum,
+    "sum": F.try_sum,
     "min": F.min,
     "max": F.max,
     "count": F.sum,  # of counts

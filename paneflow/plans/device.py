@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paneflow.functions.dates import is_time
 from paneflow.functions.feeds import LOCATION_UPDATE, with_device_fields
 from paneflow.operators.sessions import gap_sessions
 from paneflow.plans.sqlparts import strip
@@ -61,7 +62,7 @@ def located(messages: DataFrame) -> DataFrame:
 
 
 def _hour(ms: str = "recordtimestamp") -> Column:
-    return F.date_trunc("hour", F.timestamp_millis(F.col(ms))).alias("hour")
+    return F.date_trunc("hour", F.timestamp_millis(F.when(is_time(ms), F.col(ms)))).alias("hour")
 
 
 def hourly_occupancy(messages: DataFrame) -> DataFrame:
@@ -148,9 +149,8 @@ def visits(messages: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     gap of ``gap_ms`` or more starts a new visit.  Redelivered messages
     (identical bytes) count once."""
     once = messages.dropDuplicates(["value"])
-    ev = located(once).where(F.col("recordtimestamp").isNotNull()).withColumn(
-        "_ts", F.timestamp_millis("recordtimestamp")
-    )
+    at = F.when(is_time("recordtimestamp"), F.col("recordtimestamp"))  # a filter may run after the conversion
+    ev = located(once).where(is_time("recordtimestamp")).withColumn("_ts", F.timestamp_millis(at))
     s = gap_sessions(ev, ["device", "locationid"], "_ts", gap_ms / 1000.0, {"updates": ("count", None)})
     return s.select(
         F.col("device").alias("macaddress"),
@@ -182,7 +182,7 @@ def moves(messages: DataFrame, block_ms: int = BLOCK_MS) -> DataFrame:
     device doesn't end up in one task.
     """
     place = F.struct(F.col("recordtimestamp").alias("at"), "seq", "locationid")
-    rows = located(messages).where("recordtimestamp is not null")
+    rows = located(messages).where(is_time("recordtimestamp"))
     rows = rows.groupBy(F.sha2("value", 256).alias("payload")).agg(
         F.min("seq").alias("seq"), *[F.first(c).alias(c) for c in ("device", "locationid", "recordtimestamp")]
     )
@@ -214,9 +214,9 @@ def enclosing_locations() -> Column:
 
 def hierarchy_occupancy(messages: DataFrame) -> DataFrame:
     """Distinct devices and updates per day for each location and all those around it."""
-    rows = located(messages).where("recordtimestamp is not null")
+    rows = located(messages).where(is_time("recordtimestamp"))
     chain = F.array_distinct(F.array_compact(F.concat(F.array("locationid"), enclosing_locations())))
-    day = F.to_date(F.timestamp_millis("recordtimestamp")).alias("day")
+    day = F.to_date(F.timestamp_millis(F.when(is_time("recordtimestamp"), F.col("recordtimestamp")))).alias("day")
     return rows.select("device", day, F.explode(chain).alias("locationid")).groupBy("locationid", "day").agg(
         F.count_distinct("device").alias("devices"), F.count("*").alias("updates")
     )

@@ -47,7 +47,8 @@ def valid_sales(messages: DataFrame) -> DataFrame:
 
 
 def profit() -> Column:
-    return ((F.col("sell_price") - F.col("buy_rate")) * F.col("pieces")).alias("profit")
+    """Null if it doesn't fit a long, as with a mistyped price; sums pass over it."""
+    return F.try_multiply(F.try_subtract("sell_price", "buy_rate"), F.col("pieces")).alias("profit")
 
 
 def profit_sales(messages: DataFrame, cities=PROFIT_CITIES) -> DataFrame:
@@ -72,7 +73,7 @@ def windowed_profit(sales: DataFrame, time_col: str = "event_ts", length: str =
     """Profit per category and event-time window (tumbling, or sliding when
     ``every`` is given)."""
     w = F.window(time_col, length, every) if every else F.window(time_col, length)
-    return sales.groupBy("category", w.alias("w")).agg(F.sum("profit").alias("profit")).select(
+    return sales.groupBy("category", w.alias("w")).agg(F.try_sum("profit").alias("profit")).select(
         "category", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "profit"
     )
 
@@ -99,7 +100,7 @@ def first_delay_profit(sales: DataFrame, delay_seconds: int = FIRST_DELAY_SECOND
         F.col("arrival_ts") < F.col("_first") + F.make_dt_interval(secs=F.lit(delay_seconds))
     )
     return kept.groupBy("category", "w").agg(
-        F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("messages")
+        F.try_sum("profit").alias("profit"), F.count(F.lit(1)).alias("messages")
     ).select(
         "category", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "profit", "messages"
     )
@@ -196,7 +197,7 @@ def on_time_profit(
     watermark passed the window's end; later sales are dropped."""
     marked = _with_lateness(sales, delay_seconds, tick_seconds, length_seconds)
     return marked.where(~F.col("late")).groupBy("category", "start_us").agg(
-        F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("messages")
+        F.try_sum("profit").alias("profit"), F.count(F.lit(1)).alias("messages")
     ).select(
         "category",
         F.timestamp_micros("start_us").alias("window_start"),
@@ -237,7 +238,7 @@ def pane_profit(
         allowed = F.lit(int((allowed_lateness_seconds + delay_seconds) * 1_000_000))
         marked = marked.where(~F.col("late") | (F.unix_micros("arrival_ts") <= F.col("end_us") + allowed))
     on = marked.where(~F.col("late")).groupBy("category", "start_us", "tick").agg(
-        F.sum("profit").alias("_p"), F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first_seq")
+        F.try_sum("profit").alias("_p"), F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first_seq")
     )
     w_on = Window.partitionBy("category", "start_us").orderBy(F.col("tick").desc())
     on = on.withColumn("_is_last", F.row_number().over(w_on) == 1).select(
@@ -249,7 +250,7 @@ def pane_profit(
         marked.where(F.col("late"))
         .withColumn("_r", F.row_number().over(w_late))
         .groupBy("category", "start_us", F.floor((F.col("_r") - 1) / late_every).alias("_g"))
-        .agg(F.sum("profit").alias("_p"), F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first_seq"))
+        .agg(F.try_sum("profit").alias("_p"), F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first_seq"))
         .where(F.col("_n") == late_every)
         .select("category", "start_us", "_p", "_n", "_first_seq", F.lit("LATE").alias("timing"))
     )
@@ -257,7 +258,7 @@ def pane_profit(
     w_pane = Window.partitionBy("category", "start_us").orderBy(
         F.when(F.col("timing") == "LATE", 1).otherwise(0), "_first_seq"
     )
-    value = F.sum("_p").over(w_pane.rowsBetween(Window.unboundedPreceding, 0)) if accumulating else F.col("_p")
+    value = F.try_sum("_p").over(w_pane.rowsBetween(Window.unboundedPreceding, 0)) if accumulating else F.col("_p")
     return panes.select(
         "category",
         F.timestamp_micros("start_us").alias("window_start"),
@@ -282,17 +283,17 @@ def by_store_day(messages: DataFrame) -> DataFrame:
         strip_ws("category").alias("category"), F.to_date("event_ts").alias("day"),
     ).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum("pieces").alias("pieces"),
-        F.sum(F.col("sell_price") * F.col("pieces")).alias("revenue"),
-        F.sum(F.col("buy_rate") * F.col("pieces")).alias("cost"),
-    ).withColumn("profit", F.col("revenue") - F.col("cost"))
+        F.try_sum("pieces").alias("pieces"),
+        F.try_sum(F.try_multiply("sell_price", F.col("pieces"))).alias("revenue"),
+        F.try_sum(F.try_multiply("buy_rate", F.col("pieces"))).alias("cost"),
+    ).withColumn("profit", F.try_subtract("revenue", "cost"))
 
 
 def losses(messages: DataFrame) -> DataFrame:
     s = _deduplicated_sales(messages).where(F.col("sell_price") < F.col("buy_rate"))
     return s.groupBy(strip_ws("category").alias("category")).agg(
         F.count(F.lit(1)).alias("loss_messages"),
-        F.sum((F.col("buy_rate") - F.col("sell_price")) * F.col("pieces")).alias("total_loss"),
+        F.try_sum(F.try_multiply(F.try_subtract("buy_rate", "sell_price"), F.col("pieces"))).alias("total_loss"),
     )
 
 
@@ -317,13 +318,13 @@ def demand_forecast(messages: DataFrame, weeks: int = FORECAST_WEEKS) -> DataFra
     sales = valid_sales(messages.groupBy("value").agg(F.max("arrival_ts").alias("arrival_ts")))
     keys = [strip_ws(c).alias(c) for c in ("store_id", "category")]
     demand = sales.groupBy(*keys, F.to_date("event_ts").alias("day")).agg(
-        F.sum("pieces").alias("pieces"), F.max("arrival_ts").alias("arrival_ts")
+        F.try_sum("pieces").alias("pieces"), F.max("arrival_ts").alias("arrival_ts")
     )
     last = F.to_date(demand.select(F.max("arrival_ts")).scalar())
     first = demand.select(F.min("day")).scalar()
     past = demand.withColumn("ago", F.date_diff(last, "day")).where("ago >= 0")
     recent = F.when(F.col("ago") < 7 * weeks, F.col("pieces"))
-    same_day = [F.coalesce(F.sum(F.when(F.col("ago") % 7 == 7 - ahead, recent)), F.lit(0)) for ahead in range(1, 8)]
+    same_day = [F.coalesce(F.try_sum(F.when(F.col("ago") % 7 == 7 - ahead, recent)), F.lit(0)) for ahead in range(1, 8)]
     # 0 days ago is the same weekday as 7 days ahead.
     pairs = past.groupBy("store_id", "category").agg(F.array(*same_day).alias("sums"))
     pairs = pairs.select("*", F.posexplode("sums").alias("at", "sum"), (F.date_diff(last, first) + 1).alias("days"))

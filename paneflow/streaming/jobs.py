@@ -189,7 +189,7 @@ def late_dropping_windows(
     return (
         sales.withWatermark(time_col, delay)
         .groupBy("category", F.window(time_col, length).alias("w"))
-        .agg(F.sum("profit").alias("profit"), F.count(F.lit(1)).alias("messages"))
+        .agg(F.try_sum("profit").alias("profit"), F.count(F.lit(1)).alias("messages"))
         .select("category", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "profit", "messages")
     )

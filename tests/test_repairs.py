@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from paneflow.functions.feeds import with_device_fields, with_game_fields, with_store_fields
-from paneflow.plans import bank, retail
+from paneflow.plans import bank, device, retail
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -56,3 +56,35 @@ def test_sales_hours_late_fire_a_late_pane(spark):
 def test_a_sale_far_in_the_future_costs_no_memory(spark):
     feed = sales(spark, [(1, 1), (10**12 // 400, 5), (2, 20)])
     assert retail.on_time_profit(feed).agg(F.sum("messages")).first()[0] == 2
+
+
+# Numbers that no till or sensor sends, made up for the tests.
+HUGE = 2**63 - 1
+
+
+def feed_of(spark, values):
+    rows = [(i, v.encode(), T0, None) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "seq long, value binary, arrival_ts timestamp, publish_ts timestamp")
+
+
+def test_oversized_prices_and_times_stop_no_sales_report(spark):
+    lines = ["1,Mumbai,2,Tea,2,5,7,1772409600", "1,Mumbai,2,Tea,9,0,{},1772409600", "1,Mumbai,2,Tea,1,0,{},1772409600",
+             "1,Mumbai,2,Tea,1,0,{},1772409600", "1,Mumbai,2,Tea,1,5,7,1772409600000000", "1,Mumbai,2,Coffee,2,5,7,1772409600"]
+    feed = feed_of(spark, [x.format(HUGE) for x in lines])
+    assert [r.seq for r in retail.quarantine(feed).collect()] == [4]
+    sales = retail.profit_sales(feed)
+    # The sum of the tea doesn't fit; that of the coffee is unharmed.
+    for report in (retail.windowed_profit(sales), retail.session_profit(sales), retail.first_delay_profit(sales), retail.pane_profit(sales)):
+        assert {r.category: r.profit for r in report.collect()} == {"Tea": None, "Coffee": 4}
+    assert {r.category: r.profit for r in retail.by_store_day(feed).collect()} == {"Tea": None, "Coffee": 4}
+    assert retail.losses(feed).count() == 0 and retail.lateness_by_hour(feed).count() == 1
+
+
+def test_oversized_record_times_and_repeated_keys_of_devices(spark):
+    event = ('{{"eventType":"x","eventType":"DEVICE_LOCATION_UPDATE","recordTimestamp":{},"deviceLocationUpdate":'
+             '{{"device":{{"macAddress":"02:00"}},"location":{{"locationId":"{}"}}}}}}')
+    feed = feed_of(spark, [event.format(1772409600000, "a"), event.format(1772409660000, "b"), event.format(HUGE, "c"), event.format(-HUGE, "d")])
+    assert device.rejects(feed).count() == 0 and device.flattened(feed).count() == 4
+    assert device.hourly_occupancy(feed).count() == 4
+    assert {r.locationid for r in device.visits(feed).collect()} == {r.locationid for r in device.hierarchy_occupancy(feed).collect()} == {"a", "b"}
+    assert [(r.from_location, r.to_location, r.mean_seconds) for r in device.moves(feed).collect()] == [("a", "b", 60.0)]
