@@ -17,16 +17,18 @@ from paneflow.plans import attendance, bank, device, feeds, food, game, payroll,
 @dataclass(frozen=True)
 class Job:
     run: Callable[[SparkSession, str], DataFrame]
-    # "table", "lines", "routes", "daily_table" and "history" (both appended to), or
-    # "messages" (the table and a message per row)
+    # "table", "lines", "routes", "daily_table" and "history" (both appended to), "messages"
+    # (the table and a message per row), "positions" (merged into the table that is there) or
+    # "clean_and_rejects" (rows without a reason in one table, the others in another)
     sink: str
     doc: str
     rejects: Callable[[SparkSession, str], DataFrame] | None = None  # goes to a quarantine beside the table
+    write: Callable[[SparkSession, str], DataFrame] | None = None  # the rows to write, if not those of run
 
 
-def _job(fn, sink: str = "table", rejects=None) -> Job:
+def _job(fn, sink: str = "table", rejects=None, write=None) -> Job:
     first_paragraph = (fn.__doc__ or "").strip().split("\n\n")[0]
-    return Job(fn, sink, " ".join(first_paragraph.split()), rejects)
+    return Job(fn, sink, " ".join(first_paragraph.split()), rejects, write)
 
 
 JOBS: dict[str, Job] = {
@@ -37,7 +39,7 @@ JOBS: dict[str, Job] = {
     "employee_locations": _job(attendance.employee_locations, "lines"),
     "attendance_excluding": _job(attendance.attendance_excluding, "lines"),
     "route_names": _job(attendance.route_names, "routes"),
-    "attendance_rejects": _job(attendance.attendance_rejects),
+    "attendance_rejects": _job(attendance.attendance_rejects, "clean_and_rejects", write=attendance.validated_attendance),
     "daily_attendance_by_dept": _job(attendance.daily_attendance_by_dept),
     "employee_attendance_summary": _job(attendance.employee_attendance_summary),
     "unmatched_contacts": _job(attendance.unmatched_contacts),
@@ -89,7 +91,7 @@ JOBS: dict[str, Job] = {
     "device_location_moves": _job(device.device_location_moves),
     "location_hierarchy_occupancy": _job(device.location_hierarchy_occupancy),
     "device_occupancy_approx": _job(device.device_occupancy_approx),
-    "device_latest_positions": _job(device.device_latest_positions),
+    "device_latest_positions": _job(device.device_latest_positions, "positions", write=device.numbered_positions),
     "device_dwell_sessions": _job(device.device_dwell_sessions),
     "device_visit_durations": _job(device.device_visit_durations),
     "store_messages_parsed": _job(retail.store_messages_parsed, rejects=retail.store_message_rejects),

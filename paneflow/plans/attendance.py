@@ -168,9 +168,14 @@ def route_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return routes(read_table(spark, base_dir, "attendance"))
 
 
+def validated_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All attendance lines with the reason why they fail validation, null if they pass."""
+    return with_reject_reason(read_table(spark, base_dir, "attendance"))
+
+
 def attendance_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attendance lines failing validation (blank name, missing department number, bad day), with the reason."""
-    return with_reject_reason(read_table(spark, base_dir, "attendance")).where(F.col("reason").isNotNull())
+    return validated_attendance(spark, base_dir).where(F.col("reason").isNotNull())
 
 
 def daily_attendance_by_dept(spark: SparkSession, base_dir: str) -> DataFrame:

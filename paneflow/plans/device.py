@@ -263,9 +263,14 @@ def device_occupancy_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_occupancy_approx(_messages(spark, base_dir))
 
 
+def numbered_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest position of every device with the number of its message, which decides between equal times."""
+    return latest_positions(located(_messages(spark, base_dir)))
+
+
 def device_latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest known position of every device."""
-    return latest_positions(located(_messages(spark, base_dir))).select(*POSITION_COLUMNS)
+    return numbered_positions(spark, base_dir).select(*POSITION_COLUMNS)
 
 
 def device_visit_durations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paneflow.functions.dates import is_time
 from paneflow.session import use_utc
 
 
@@ -45,9 +47,30 @@ def read_table_stream(
 
 
 def read_message_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
-    """Streaming read of a feed's ``value`` through any connector, such as ``kafka``."""
+    """Streaming read of a feed through any connector, such as ``kafka``."""
     use_utc(spark)
-    return spark.readStream.format(fmt).options(**options).load()
+    if fmt == "kafka":
+        options = {"includeHeaders": "true", **options}
+    return with_envelope(spark.readStream.format(fmt).options(**options).load())
+
+
+def with_envelope(records: DataFrame, time_header: str = "publish_ts") -> DataFrame:
+    """A broker's records with the columns that every feed has.
+
+    ``seq`` is the record's offset (unique within its partition), ``arrival_ts`` its timestamp and
+    ``publish_ts`` the header ``time_header``, as text of a timestamp or milliseconds since 1970;
+    null without it or if it is neither.  What else the connector gives is kept, and rows that have a ``seq``
+    already stay as they are.
+    """
+    if "seq" in records.columns:
+        return records
+    columns = {"offset": "seq", "timestamp": "arrival_ts"}
+    sent = F.lit(None).cast("timestamp")
+    if "headers" in records.columns:
+        text = F.get(F.filter("headers", lambda h: h["key"] == time_header), F.lit(0))["value"].cast("string")
+        number = text.try_cast("long")
+        sent = F.coalesce(F.timestamp_millis(F.when(is_time(number), number)), text.try_cast("timestamp"))
+    return records.withColumn("publish_ts", sent).withColumnsRenamed(columns)
 
 
 def _is_local_file(path: str) -> bool:

@@ -173,6 +173,31 @@ def publish(
     return w.start(target) if target else w.start()
 
 
+def publish_updates(
+    messages: DataFrame,
+    checkpoint: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    target: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish the changed results of an aggregation after every batch, places as in :func:`publish`.
+
+    A file format gets a folder per batch, which a repeated batch writes anew.  A broker can
+    get the messages of a batch twice after a failure; they say the same.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = batch.select("value").write.format(fmt).options(**(options or {}))
+        if target:
+            out.mode("overwrite").save(f"{target}/batch_id={batch_id}")
+        else:
+            out.mode("append").save()
+
+    w = messages.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(w, trigger).start()
+
+
 def score_messages(battles: DataFrame, key: str, n: int = 10) -> DataFrame:
     """The running battle counts of each ``key`` as messages, like ``('PL_1', 10)``."""
     text = F.concat(F.lit("('"), F.col(key), F.lit("', "), F.col("score").cast("string"), F.lit(")"))

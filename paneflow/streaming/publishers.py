@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paneflow.plans import game, retail
@@ -16,9 +17,28 @@ from paneflow.sources.sinks import as_messages
 from paneflow.streaming import jobs
 
 
-def retail_profit(messages: DataFrame) -> dict[str, DataFrame]:
-    """Profit per category and 20-second window, once the watermark has passed it."""
-    return {"profit": as_messages(jobs.late_dropping_windows(retail.profit_sales(messages)))}
+#: Outputs that are published again when late events change them.
+UPDATED = {"profit"}
+
+
+def retail_profit(messages: DataFrame, by_publish_time: bool = False, forget_after: str | None = None) -> dict[str, DataFrame]:
+    """Profit per category and 20-second window, anew whenever sales change it.
+
+    Every sale counts, however late.  With ``forget_after`` (such as ``7 days``) windows that
+    old are closed and their memory is freed.  ``by_publish_time`` takes the time that the sender
+    has set, or that of arrival without one, instead of the time in the message.
+    """
+    sales = retail.profit_sales(messages)
+    if by_publish_time:
+        sales = sales.withColumn("event_ts", F.coalesce("publish_ts", "arrival_ts"))
+    if forget_after:
+        sales = sales.withWatermark("event_ts", forget_after)
+    return {"profit": as_messages(retail.windowed_profit(sales))}
+
+
+def retail_profit_by_publish_time(messages: DataFrame) -> dict[str, DataFrame]:
+    """Profit per category and 20-second window of the sender's time."""
+    return retail_profit(messages, by_publish_time=True)
 
 
 def game_scores(messages: DataFrame) -> dict[str, DataFrame]:
@@ -47,5 +67,6 @@ def publish_all(
         place = {"options": options, "target": f"{target}/{name}"}
         if fmt == "kafka":
             place = {"options": {**(options or {}), "topic": f"{target}-{name}"}}
-        queries.append(jobs.publish(messages, f"{checkpoint}/{name}", fmt, trigger=trigger, **place))
+        publish = jobs.publish_updates if name in UPDATED else jobs.publish
+        queries.append(publish(messages, f"{checkpoint}/{name}", fmt, trigger=trigger, **place))
     return queries
