@@ -3,31 +3,36 @@
 Two texts are linked when the Jaccard similarity of their shingle sets reaches a
 threshold.  The join finds every such pair without comparing all texts:
 
-1. *Signatures.*  Linked sets differ in few shingles, at most a fixed share of their
+1. *Copies.*  Texts with equal sets are linked by a digest.  Only signatures that different
+   sets have in common go further.
+2. *Signatures.*  Linked sets differ in few shingles, at most a fixed share of their
    size.  The shingle domain is cut into more parts than that, so linked sets agree on
    whole parts.  A signature is the hash of a set's shingles within one part; sets of
    similar size use the same cut.
-2. *Pruning.*  A set that may differ in k shingles needs only its k + 1 rarest
+3. *Pruning.*  A set that may differ in k shingles needs only its k + 1 rarest
    signatures: linked sets share one of them.  Text without near duplicates has that many
    signatures of its own and drops out, whatever passages it shares with others.
-3. *Stars.*  Within the texts that share a signature, each is compared with the most
-   connected one, so thousands of copies cost as many comparisons, not their square.
-4. *Remainder.*  Texts around one centre that are still in different groups are compared
-   by small parity sketches, which never overstate a difference, and those within reach by
-   their full sets.  This makes the result exact.
+4. *Stars.*  Within the texts that share a signature, each is compared with the most
+   connected one, so thousands of copies cost as many comparisons, not their square.  Small
+   parity sketches, which never overstate a difference, rule out most pairs before that.
+5. *Remainder.*  Texts around one centre that are still in different groups are compared
+   by their sketches, and those within reach by their full sets.  This makes the result exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from paneflow.llm.components import connected_components
+from paneflow.llm.joins import with_details
 from paneflow.llm.shingles import mixed, shingle_sets
 from paneflow.session import saved
 from paneflow.sources.tables import read_table
@@ -37,6 +42,8 @@ SMALL = 5
 #: Texts hashed together in a task, and texts of one neighbourhood compared together.
 TEXTS_AT_ONCE = 200
 BLOCK = 2000
+#: Sets that a task remembers, so that their copies need no signatures.
+SEEN = 1_000_000
 
 
 def signatures(features: np.ndarray, similarity: float) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -65,25 +72,34 @@ def signatures(features: np.ndarray, similarity: float) -> Iterator[tuple[int, i
 
 def _marks(similarity: float, width: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                rows, slots, found = [], [], []
+                rows, slots, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
                 for row, features in enumerate(shingle_sets(part.column(1).to_pylist(), width)):
-                    rows.append([row])
-                    slots.append([-1 - len(features)])
-                    found.append(np.zeros(1, np.uint64))
-                    for b, spare, own in signatures(features, similarity):
-                        rows.append(np.full(len(own), row))
-                        slots.append(np.full(len(own), spare * 128 + b))
-                        found.append(own)
-                ids = part.column(0).take(pa.array(np.concatenate(rows).astype(np.int64)))
-                columns = [ids, np.concatenate(slots).astype(np.int64), np.concatenate(found).view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "slot", "signature"])
+                    own = _digest(features)
+                    # A set that this task has met has given its signatures already.
+                    if own in seen:
+                        continue
+                    seen.add(own)
+                    for b, spare, signs in signatures(features, similarity):
+                        rows.append(np.full(len(signs), row))
+                        slots.append(np.full(len(signs), (own & 2**44 - 1) << 19 | min(spare, 2**12 - 1) << 7 | b))
+                        found.append(signs)
+                if len(seen) > SEEN:
+                    seen.clear()
+                ids = part.column(0).take(pa.array(np.concatenate(rows)))
+                columns = [np.concatenate(slots), np.concatenate(found).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["id", "slot", "signature"])
 
     return emit
 
 
+def _digest(features: np.ndarray) -> int:
+    return int.from_bytes(blake2b(features.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _sketch(features: np.ndarray) -> bytes:
     """Parities of the numbers of features in 2 to 4 times as many buckets as features."""
     buckets = 8 << max(0, len(features).bit_length() - 2)
@@ -91,25 +107,39 @@ def _sketch(features: np.ndarray) -> bytes:
     return np.packbits(counts.astype(np.uint8) & 1).tobytes()
 
 
-def _features(width: int):
+def _sets(width: int, whole: bool):
+    """Digest of each text's set with the set, or with its size and sketch."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 sets = shingle_sets(part.column(1).to_pylist(), width)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                        pa.array([_sketch(s) for s in sets], pa.binary()),
-                    ],
-                    names=["id", "n", "features", "sketch"],
-                )
+                found = {"id": part.column(0), "digest": pa.array(map(_digest, sets), pa.int64())}
+                if whole:
+                    found["features"] = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+                else:
+                    found["n"] = pa.array(map(len, sets), pa.int64())
+                    found["sketch"] = pa.array(map(_sketch, sets), pa.binary())
+                yield pa.RecordBatch.from_pydict(found)
 
     return emit
 
 
+def _apart(a: bytes, b: bytes) -> int:
+    """A number of features in which two sets differ at least, by their sketches."""
+    while len(a) != len(b):  # halves laid over each other: the smaller sketch
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        half = len(a) // 2
+        a = (int.from_bytes(a[:half]) ^ int.from_bytes(a[half:])).to_bytes(half)
+    return (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+
+
+@F.pandas_udf(LongType())
+def _least_difference(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series(map(_apart, a, b), dtype="int64")
+
+
 def _within_reach(similarity: float):
     """Pairs of a neighbourhood in different groups whose sketches allow a link."""
     ratio = (1 - similarity) / (1 + similarity)
@@ -142,19 +172,31 @@ def _within_reach(similarity: float):
     return emit
 
 
-def _linked(pairs: DataFrame, features: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    light = features.select("id", "n", "digest")
-    for side in "ab":
-        pairs = pairs.join(light.toDF(side, f"n_{side}", f"digest_{side}"), side)
-    same = F.col("digest_a") == F.col("digest_b")
-    near = pairs.where(~same & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")))
+def _linked(pairs: DataFrame, light: DataFrame, docs: DataFrame, similarity: float, width: int) -> DataFrame:
+    """The pairs (a, b) of different texts whose sets reach the similarity.
+
+    Sizes and sketches rule most others out, so few whole sets are built and moved.
+    """
     for side in "ab":
-        near = near.join(features.select(F.col("id").alias(side), F.col("features").alias(f"set_{side}")), side)
+        pairs = pairs.join(light.select("id", "n", "digest", "sketch").toDF(side, *(f"{c}_{side}" for c in ("n", "digest", "sketch"))), side)
+    pairs = pairs.where(
+        (F.col("digest_a") != F.col("digest_b")) & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
+    )
+    most = F.lit((1 - similarity) / (1 + similarity)) * (F.col("n_a") + F.col("n_b")) + 1e-6
+    near = pairs.where(_least_difference("sketch_a", "sketch_b") <= most).drop("sketch_a", "sketch_b")
+    near = saved(near)
+    needed = near.select("a", "digest_a").union(near.select("b", "digest_b")).toDF("id", "digest")
+    # Saved, so that Spark knows its size before it decides whether to move the texts.
+    needed = saved(needed.groupBy("digest").agg(F.min("id").alias("id")).select("id").distinct())
+    features = saved(docs.join(needed, "id", "left_semi").mapInArrow(_sets(width, True), "id long, digest long, features array<long>"))
+    features = features.drop("id")
+    # One text can be the centre of very many.
+    near = with_details(near, features.toDF("digest_a", "set_a").dropDuplicates(["digest_a"]), "digest_a")
+    near = near.join(features.toDF("digest_b", "set_b"), "digest_b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     near = near.withColumn("shared", shared)
     reached = F.col("shared") >= F.lit(similarity) * (F.col("n_a") + F.col("n_b") - F.col("shared")) - 1e-9
-    return pairs.where(same).select("a", "b").union(near.where(reached).select("a", "b"))
+    return near.where(reached).select("a", "b")
 
 
 def near_duplicate_groups(
@@ -172,34 +214,31 @@ def near_duplicate_groups(
     columns are ignored, and an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    marks = docs.mapInArrow(_marks(similarity, width), "id long, slot long, signature long")
-    # A row with a negative slot holds the size of a set; it gets a signature of its own.
-    marks = marks.withColumn(
-        "signature", F.when(F.col("slot") < 0, F.xxhash64("id", "slot")).otherwise(F.col("signature"))
-    )
-    marks = marks.withColumn("copies", F.count("*").over(Window.partitionBy("signature")))
-    marks = marks.where("copies > 1 or slot < 0")
+    light = saved(docs.mapInArrow(_sets(width, False), "id long, digest long, n long, sketch binary"))
+    marks = docs.where("id is not null").mapInArrow(_marks(similarity, width), "id long, slot long, signature long")
+    # Only signatures of different sets matter; 44 bits of a set's digest are part of its slot.
+    of_signature, own = Window.partitionBy("signature"), F.shiftright("slot", 19)
+    marks = marks.withColumns({
+        "copies": F.count("*").over(of_signature), "apart": F.min(own).over(of_signature) != F.max(own).over(of_signature),
+    })
+    marks = marks.where("apart").select("id", "signature", "copies", F.col("slot").bitwiseAND(2**19 - 1).alias("slot"))
     of_id = Window.partitionBy("id")
     marks = marks.withColumn("weight", F.sum("copies").over(of_id)).withColumn(
         "place", F.row_number().over(Window.partitionBy("id", "slot").orderBy(F.desc("copies"), "signature"))
     )
-    marks = saved(marks.where(F.col("place") > F.shiftright("slot", 7)).drop("place", "copies"))
+    marks = marks.where(F.col("place") > F.shiftright("slot", 7))
 
     centre = F.first("id").over(Window.partitionBy("signature").orderBy(F.desc("weight"), "id"))
-    stars = marks.where("slot >= 0 and id is not null").select(centre.alias("a"), F.col("id").alias("b"))
-    stars = saved(stars.distinct())
-    near = stars.where("a <> b")
-    ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    features = docs.join(ids, "id", "left_semi").mapInArrow(
-        _features(width), "id long, n long, features array<long>, sketch binary"
-    )
-    features = saved(features.withColumn("digest", F.xxhash64("features")).dropDuplicates(["id"]))
-    links = saved(_linked(near, features, similarity))
+    stars = saved(marks.select(centre.alias("a"), F.col("id").alias("b")).distinct())
+    sets = light.where("n > 0 and id is not null").select("digest", F.col("id").alias("b"))
+    first = sets.groupBy("digest").agg(F.min("b").alias("a"), F.count("*").alias("copies")).where("copies > 1")
+    copies = with_details(sets, first.drop("copies"), "digest").select("a", "b")
+    links = saved(_linked(stars.where("a <> b"), light, docs, similarity, width).union(copies))
     groups = saved(connected_components(links))
 
     member = F.coalesce("component", "id")
     around = stars.select(F.col("a").alias("centre"), F.col("b").alias("id")).join(groups, "id", "left")
-    around = around.join(features.drop("features"), "id").withColumn("component", member)
+    around = around.join(light, "id").withColumn("component", member)
     around = around.groupBy("centre", "digest", "component").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
     )
@@ -212,12 +251,11 @@ def near_duplicate_groups(
     around = around.select("*", block.alias("block"), other.alias("other"))
     around = around.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     rest = around.groupBy("centre", "low", "high").applyInPandas(_within_reach(similarity), "a long, b long")
-    more = saved(_linked(rest.distinct(), features, similarity))
+    more = saved(_linked(rest.distinct(), light, docs, similarity, width))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
-    sizes = marks.where("slot < 0").select("id", (-1 - F.col("slot")).alias("n_shingles"))
-    return sizes.join(groups, "id", "left").select("id", "n_shingles", member.alias("component_id"))
+    return light.select("id", F.col("n").alias("n_shingles")).join(groups, "id", "left").select("id", "n_shingles", member.alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
