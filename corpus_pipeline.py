@@ -37,11 +37,15 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.where((found["lang_pred"] != language.UNKNOWN) & fits)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Columns ``row`` and ``document``.  Ids may repeat or be missing, so rows are told apart by
+    keys of their own.  These are saved, as they would change if rows were read in another order."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group stays: that with the smallest id, or any if none has an id."""
-    # Ids may repeat or be missing, so rows are told apart by keys of their own.  These are
-    # saved, as they would change if the rows were read in another order.
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    rows = with_row_keys(docs)
     groups = near_duplicates.near_duplicate_groups(rows.select("row", "document.text"), "row")
     ids = rows.select(F.col("row").alias("id"), "document.doc_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))["id"]
@@ -53,11 +57,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each time a document is read, in the order of training.
 
     Documents stay whole: the copy at the end of a source's target is read if at least half
-    of it lies within.
+    of it lies within.  Texts stay where they are until all positions are known.
     """
-    mixed = curriculum.mix_sources(docs, curriculum.word_count(F.col("text")))
-    copies = mixed.select("document", "size", F.explode("copies").alias("copy")).where("copy.words * 2 >= size")
-    return copies.orderBy("copy.position", "document.doc_id").select("document.*")
+    rows = with_row_keys(docs)
+    sizes = rows.select("row", "document.doc_id", "document.source", curriculum.word_count(F.col("document.text")).alias("words"))
+    mixed = curriculum.mix_sources(sizes, F.col("words"))
+    copies = mixed.select("document.row", "size", F.explode("copies").alias("copy")).where("copy.words * 2 >= size")
+    return copies.join(rows, "row").orderBy("copy.position", "document.doc_id").select("document.*")
 
 
 def in_written_order(docs: DataFrame) -> DataFrame:
