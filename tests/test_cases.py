@@ -28,13 +28,13 @@ def store_messages(spark, lines):
 def test_profit_keeps_mumbai_and_drops_pune(spark):
     ts = int(BASE.timestamp())
     msgs = store_messages(spark, [
-        f"STR_1,Mumbai,PR_1,Groceries,8,39,66,{ts}\r\n",
-        f"STR_2,Pune,PR_1,Groceries,8,39,66,{ts}\r\n",
-        f"STR_3,Mumbai ,PR_1,Groceries,8,39,66,{ts}\n",
-        f"STR_4,Bangalore,PR_2,Toys, NA ,39,66,{ts}\n",
+        f"north-1,Mumbai,tea-250,Drinks,3,120,95,{ts}\r\n",
+        f"hill-4,Pune,tea-250,Drinks,1,120,150,{ts}\r\n",
+        f"north-2,Mumbai ,tea-100,Drinks,2,50,70,{ts}\n",
+        f"lake-7,Bangalore,kite,Toys, NA ,300,410,{ts}\n",
     ])
     got = [(r.category, r.profit) for r in retail.windowed_profit(retail.profit_sales(msgs)).collect()]
-    assert got == [("Groceries", 216)]
+    assert got == [("Drinks", -75)]
 
 
 def test_tumbling_and_sliding_window_bounds(spark):

@@ -63,4 +63,4 @@ def test_sessions_shuffle_events_once(spark):
     assert "ReusedExchange" in plan and plan.count("FileScan parquet") == 1
     # Sales of a category in the same second are summed up before they are put in order.
     ordered = plan[plan.index("lag(_t"):]
-    assert re.search(r"partial_sum\((profit|\(+sell_price)", ordered)
+    assert re.search(r"partial_try_sum\((profit|\(+sell_price)", ordered)

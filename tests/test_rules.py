@@ -103,9 +103,9 @@ def test_words_split_on_everything_but_a_to_z(spark):
 
 
 def test_mean_is_nan_when_empty(spark):
-    vals = [15, 5, 7, 7, 9, 23, 13, 5]
+    vals = [3100, 2450, -150]  # made up, with a correction
     df = spark.createDataFrame([("x", "E1", v) for v in vals] + [("y", "E2", None)], "name string, id string, salary long")
-    assert payroll.mean_of(df, "salary", "m").first().m == 10.5
+    assert payroll.mean_of(df, "salary", "m").first().m == 1800
     empty = spark.createDataFrame([], "name string, id string, salary long")
     assert math.isnan(payroll.mean_of(empty, "salary", "m").first().m)
 
