@@ -10,6 +10,7 @@ written that way, these are the supported shapes:
   :func:`combine_per_key`, which combines inside each partition with pandas
   and merges the partial results per key, so no key's rows are ever
   gathered in one place;
+* a scalar function -- a ``pandas_udf``, used like any Column in a projection or a filter;
 * composite transforms -- plain ``DataFrame -> DataFrame`` functions chained
   with ``DataFrame.transform``.
 """
@@ -57,40 +58,48 @@ class Combiner:
     result_type: T.DataType
 
 
-def combine_per_key(df: DataFrame, keys: Sequence[str], value: str, combiner: Combiner, result: str) -> DataFrame:
-    """Apply a user combiner per key: partial accumulators per key inside
-    each partition (``mapInPandas``), then one merge per key over the
-    partials (``applyInPandas``) -- at most one partial per key and
-    partition reaches the merge."""
+def combine_per_key(
+    df: DataFrame, keys: Sequence[str], value: str, combiner: Combiner, result: str, held_keys: int = 100_000
+) -> DataFrame:
+    """Apply a user combiner per key: partial results inside each task, then one merge per key.
+
+    A task holds the partial results of at most about ``held_keys`` keys, beyond which it passes
+    them on and starts anew; the merge reads those of a key as a stream.  So neither many
+    keys nor a frequent one have to fit in memory.
+    """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
-    acc_names = [f.name for f in combiner.acc_schema.fields]
-    partial_schema = T.StructType(key_fields + list(combiner.acc_schema.fields))
+    acc_names = [f"_acc{i}" for i in range(len(combiner.acc_schema))]
+    acc_fields = [T.StructField(name, f.dataType) for name, f in zip(acc_names, combiner.acc_schema)]
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, tuple] = {}
         for pdf in batches:
             for k, grp in pdf.groupby(keys, dropna=False, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
-                accs[k] = combiner.add(accs.get(k, combiner.create()), grp[value])
+                # A missing key must equal itself to find its partial result again.
+                k = tuple(None if pd.isna(part) else part for part in (k if isinstance(k, tuple) else (k,)))
+                accs[k] = combiner.add(accs.get(k) or combiner.create(), grp[value])
+            if len(accs) >= held_keys:
+                yield frame(accs)
+                accs = {}
         if accs:
-            rows = [list(k) + list(a) for k, a in accs.items()]
-            yield pd.DataFrame(rows, columns=keys + acc_names)
+            yield frame(accs)
 
-    out_schema = T.StructType(key_fields + [T.StructField(result, combiner.result_type)])
+    def frame(accs: dict[tuple, tuple]) -> pd.DataFrame:
+        return pd.DataFrame([(*k, *acc) for k, acc in accs.items()], columns=keys + acc_names)
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+    def merge(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = combiner.create()
-        for row in pdf[acc_names].itertuples(index=False):
-            acc = combiner.merge(acc, tuple(row))
-        first = pdf.iloc[0]
-        return pd.DataFrame([[first[k] for k in keys] + [combiner.extract(acc)]], columns=keys + [result])
+        for part in parts:
+            for row in part[acc_names].itertuples(index=False, name=None):
+                acc = combiner.merge(acc, row)
+        yield pd.DataFrame([(*key, combiner.extract(acc))], columns=[*keys, result])
 
     return (
         df.select(*keys, value)
-        .mapInPandas(partials, partial_schema)
+        .mapInPandas(partials, T.StructType(key_fields + acc_fields))
         .groupBy(*keys)
-        .applyInPandas(merge, out_schema)
+        .applyInPandas(merge, T.StructType([*key_fields, T.StructField(result, combiner.result_type)]))
     )
 
 

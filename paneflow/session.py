@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_working"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return full_address(spark, folder).rstrip("/")
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -42,12 +41,27 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with its storage named, as Spark takes it: without a scheme it lies in the
+    cluster's default storage, which other readers would take for the local disk."""
+    storage, place = _storage(spark, path)
+    return place.makeQualified(storage.getUri(), storage.getWorkingDirectory()).toString()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/paneflow-runs/{job}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{shared_dir(spark)}/paneflow-runs/{job}/{uuid.uuid4().hex}"
+    storage, place = _storage(spark, path)
+    storage.mkdirs(place)
     return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job has written itself and needs no more."""
+    storage, place = _storage(spark, path)
+    storage.delete(place, True)
+
+
+def _storage(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from paneflow.operators.panes import DEFAULT_BLOCK
 from paneflow.sources.sinks import as_messages
 
 
@@ -105,14 +105,15 @@ def latest_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
 
 
 def count_panes(
-    events: DataFrame, key: str, n: int, score: str = "score"
+    events: DataFrame, key: str, n: int, score: str = "score", chunk: int = DEFAULT_BLOCK
 ) -> DataFrame:
     """Streaming accumulating count panes: after every ``n``-th event of a
     key, emit ``(key, pane_index, score = n * pane_index)``.
 
     The only state per key is its running count, kept in the state store and
     restored from the checkpoint on restart.  Tasks count the events where they
-    are read, so of a hot key only its counts meet in one task.
+    are read, so of a hot key only its counts meet in one task, and its panes are
+    listed in ranges of ``chunk`` that spread over tasks.
     """
 
     def counted(batches):
@@ -122,8 +123,8 @@ def count_panes(
 
     out_schema = T.StructType([
         T.StructField(key, T.StringType()),
-        T.StructField("pane_index", T.LongType()),
-        T.StructField(score, T.LongType()),
+        T.StructField("first", T.LongType()),
+        T.StructField("last", T.LongType()),
     ])
     state_schema = T.StructType([T.StructField("seen", T.LongType())])
 
@@ -131,15 +132,17 @@ def count_panes(
         seen = state.get[0] if state.exists else 0
         total = seen + sum(int(c["events"].sum()) for c in chunks)
         state.update((total,))
-        first, last = seen // n + 1, total // n
-        if last >= first:
-            idx = list(range(first, last + 1))
-            yield pd.DataFrame({key: [k[0]] * len(idx), "pane_index": idx, score: [i * n for i in idx]})
+        if total // n > seen // n:
+            yield pd.DataFrame({key: [k[0]], "first": [seen // n + 1], "last": [total // n]})
 
     counts = events.select(key).mapInArrow(counted, f"`{key}` string, events long")
-    return counts.groupBy(key).applyInPandasWithState(
+    fired = counts.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+    starts = F.explode(F.sequence("first", "last", F.lit(chunk).cast("bigint"))).alias("from")
+    ranges = fired.select(key, "last", starts).repartition(key, "from")
+    panes = ranges.select(key, F.explode(F.sequence("from", F.least("last", F.col("from") + chunk - 1))).alias("pane_index"))
+    return panes.select(key, "pane_index", (F.col("pane_index") * n).alias(score))
 
 
 def wait(queries: Sequence[StreamingQuery] | StreamingQuery, timeout_seconds: float | None = None) -> None:
@@ -245,57 +248,6 @@ def session_means(
     )
 
 
-def every_n_panes(
-    events: DataFrame, key: str, order: str, value: str, n: int, accumulating: bool, total: str = "profit"
-) -> DataFrame:
-    """Streaming count panes over each key's events in ``order``: after
-    every ``n``-th event emit ``(key, pane_index, total)`` -- the sum of the
-    last ``n`` events (discarding) or of all events so far (accumulating).
-
-    State per key is three numbers (events seen, running total, total of
-    the open group), restored from the checkpoint after a restart.  Within a
-    micro-batch a key's events are sorted by ``order``; events of later
-    batches are taken to follow those of earlier ones, as message numbers
-    do.  The work per key and batch is bounded by the trigger's size.
-    """
-    out_schema = T.StructType([
-        T.StructField(key, T.StringType()),
-        T.StructField("pane_index", T.LongType()),
-        T.StructField(total, T.LongType()),
-    ])
-    state_schema = T.StructType([
-        T.StructField("seen", T.LongType()),
-        T.StructField("running", T.LongType()),
-        T.StructField("open_sum", T.LongType()),
-    ])
-
-    def step(k, chunks, state):
-        seen, running, open_sum = state.get if state.exists else (0, 0, 0)
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        vals = pdf[value].to_numpy(dtype=np.int64)
-        pos = seen + np.arange(1, len(vals) + 1)
-        cum = running + np.cumsum(vals)
-        full = pos % n == 0
-        ends = cum[full]
-        last_end = running - open_sum  # running total at the last completed group
-        if accumulating:
-            emitted = ends
-        else:
-            emitted = ends - np.concatenate(([last_end], ends[:-1]))
-        if len(ends):
-            last_end = int(ends[-1])
-        if len(vals):
-            seen, running = int(pos[-1]), int(cum[-1])
-        state.update((seen, running, running - last_end))
-        panes = pos[full] // n
-        if len(panes):
-            yield pd.DataFrame({key: [k[0]] * len(panes), "pane_index": panes.astype("int64"), total: emitted.astype("int64")})
-
-    return events.select(key, order, value).groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def first_delay_panes(
     sales: DataFrame,
     delay_seconds: int = 10,

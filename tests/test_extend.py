@@ -1,5 +1,6 @@
 """User extension points against built-in equivalents."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from paneflow.functions.extend import WordsInRange, combine_per_key, mean_combiner
@@ -25,3 +26,23 @@ def test_combiner_mean_equals_avg(spark):
     want = {r.weapon: r.avg_points for r in game.per_weapon(b).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_combiner_passes_partial_results_on_when_it_holds_many_keys(spark):
+    rows = spark.range(0, 30_000, 1, 3).select(
+        F.when(F.col("id") % 700 > 0, F.col("id") % 700).alias("k"),
+        F.when(F.col("id") % 2 > 0, "odd").alias("side"), F.col("id").cast("double").alias("v"),
+    )
+    got = combine_per_key(rows, ["k", "side"], "v", mean_combiner(), "mean", held_keys=50)
+    want = rows.groupBy("k", "side").agg(F.avg("v").alias("mean"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_a_scalar_function_of_the_user_serves_as_column_and_as_filter(spark):
+    @F.pandas_udf("string")
+    def initials(names: pd.Series) -> pd.Series:
+        return names.str.findall(r"\b\w").str.join("")
+
+    people = spark.createDataFrame([("ada lovelace",), ("grace hopper",), ("",), (None,)], "name string")
+    assert [r[0] for r in people.select(initials("name")).collect()] == ["al", "gh", "", None]
+    assert [r[0] for r in people.where(initials("name") == "gh").collect()] == ["grace hopper"]

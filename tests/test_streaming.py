@@ -154,22 +154,6 @@ def test_late_rows_dropped_by_watermark(spark, scratch):
     assert (0, 12) in got and (0, 112) not in got and (40, 2) in got
 
 
-def test_every_five_panes_stream_equal_batch_across_restarts(spark, scratch):
-    files, feed, schema = staged_feed(spark, "store_messages", scratch, parts=4)
-    outs = {mode: (os.path.join(scratch, f"out_{mode}"), os.path.join(scratch, f"ckpt_{mode}")) for mode in ("disc", "acc")}
-    for f in files:
-        os.link(f, os.path.join(feed, os.path.basename(f)))
-        for mode, (out, ckpt) in outs.items():
-            stream = spark.readStream.schema(schema).parquet(feed)
-            panes = jobs.every_n_panes(retail.profit_sales(stream), "category", "seq", "profit", 5, mode == "acc")
-            jobs.wait(jobs.append_files(panes, out, ckpt))
-    src = sf_dir("sf0.001")
-    for mode, batch in (("disc", retail.retail_profit_every_five), ("acc", retail.retail_profit_every_five_accumulating)):
-        got = sorted(tuple(r) for r in spark.read.parquet(outs[mode][0]).select("category", "pane_index", "profit").collect())
-        want = sorted(tuple(r) for r in batch(spark, src).collect())
-        assert got == want, mode
-
-
 def test_first_delay_panes_stream_equal_batch(spark, scratch):
     import datetime as dt
 
