@@ -9,7 +9,8 @@ be a catalog table, as in ``kitchen.orders``, which is created if missing.
 Streams: ``python -m paneflow --stream NAME INPUT_DIR OUTPUT_PATH
 CHECKPOINT`` runs ``relay`` (game feed), ``text_lines`` or
 ``device_locations`` (device feed) over what has arrived and stops, or publishes the messages
-of ``retail_profit`` (or ``retail_profit_by_publish_time``), ``game_scores`` or ``weapon_sessions``;
+of ``retail_profit`` (or ``retail_profit_by_publish_time``, or ``retail_profit_panes`` for early,
+on-time and late panes), ``game_scores`` or ``weapon_sessions``;
 ``landing`` lands all feeds of a broker in typed tables.  With
 ``--every SECONDS`` it keeps running with that trigger interval.  A rerun
 with the same checkpoint continues where the last one stopped.  ``--format kafka --option
@@ -37,6 +38,7 @@ STREAMS = {"relay": "game_messages", "text_lines": "device_messages", "device_lo
 PUBLISHERS = {
     "retail_profit": ("store_messages", publishers.retail_profit),
     "retail_profit_by_publish_time": ("store_messages", publishers.retail_profit_by_publish_time),
+    "retail_profit_panes": ("store_messages", publishers.retail_profit_panes),
     "game_scores": ("game_messages", publishers.game_scores),
     "weapon_sessions": ("game_messages", publishers.weapon_sessions),
 }
@@ -60,10 +62,7 @@ def run_stream(spark: SparkSession, name: str, input_dir: str, output: str, chec
     elif name == "text_lines":
         queries = [streams.text_lines(source, output, checkpoint, trigger)]
     else:
-        queries = list(streams.device_locations(
-            source, f"{output}/table", f"{checkpoint}/table", f"{output}/quarantine", f"{checkpoint}/quarantine",
-            trigger,
-        ))
+        queries = [streams.device_locations(source, f"{output}/table", f"{output}/quarantine", checkpoint, trigger)]
     streams.wait(queries)
 
 

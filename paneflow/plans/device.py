@@ -25,15 +25,17 @@ VISIT_GAP_MS = 300_000
 BLOCK_MS = 3_600_000
 
 
+def _are_updates() -> Column:
+    return F.col("json_ok") & (F.col("event_type") == LOCATION_UPDATE)
+
+
 def updates(messages: DataFrame) -> DataFrame:
     """Every location update of the feed with its envelope columns."""
-    return with_device_fields(messages).where(
-        F.col("json_ok") & (F.col("event_type") == LOCATION_UPDATE)
-    )
+    return with_device_fields(messages).where(_are_updates())
 
 
-def flattened(messages: DataFrame, ingest_date: Column | None = None) -> DataFrame:
-    """The seven location fields per update, MAC ``:`` rewritten to ``_``
+def flat_fields(parsed: DataFrame, ingest_date: Column | None = None) -> DataFrame:
+    """The seven location fields of each update among parsed events, MAC ``:`` rewritten to ``_``
     with case kept, plus the ingestion date when one is given."""
     cols = [
         "locationid",
@@ -42,7 +44,12 @@ def flattened(messages: DataFrame, ingest_date: Column | None = None) -> DataFra
     ]
     if ingest_date is not None:
         cols.append(ingest_date.alias("ingest_date"))
-    return updates(messages).select(*cols)
+    return parsed.where(_are_updates()).select(*cols)
+
+
+def flattened(messages: DataFrame, ingest_date: Column | None = None) -> DataFrame:
+    """:func:`flat_fields` of unparsed messages."""
+    return flat_fields(with_device_fields(messages), ingest_date)
 
 
 def rejects(messages: DataFrame) -> DataFrame:

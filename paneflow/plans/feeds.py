@@ -67,11 +67,8 @@ def device_locations_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream device events into a day-partitioned location table (and its
     quarantine) and return the table's rows."""
     run = new_run_dir(spark, "device_locations")
-    qs = jobs.device_locations(
-        read_table_stream(spark, base_dir, "device_messages"),
-        f"{run}/table", f"{run}/checkpoint", f"{run}/quarantine", f"{run}/quarantine_checkpoint",
-    )
-    jobs.wait(qs)
+    messages = read_table_stream(spark, base_dir, "device_messages")
+    jobs.wait(jobs.device_locations(messages, f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/table").select(
         "locationid", "macaddress", "recordtimestamp", "lastseen", "xpos", "ypos", "confidence", "ingest_date"
     )

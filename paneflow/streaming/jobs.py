@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -52,28 +52,49 @@ def text_lines(messages: DataFrame, path: str, checkpoint: str, trigger: dict |
     return append_files(messages.select(F.col("value").cast("string").alias("value")), path, checkpoint, fmt="text", trigger=trigger)
 
 
-def device_locations(
+def write_parsed(
     messages: DataFrame,
-    table_path: str,
+    parse: Callable[[DataFrame], DataFrame],
+    outputs: Callable[[DataFrame], dict[str, DataFrame]],
     checkpoint: str,
-    quarantine_path: str,
-    quarantine_checkpoint: str,
     trigger: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
+    partition_by: Sequence[str] = (),
+) -> StreamingQuery:
+    """Parse every batch of a stream once and write several tables from it.
+
+    ``outputs`` gives the rows for each folder.  A batch has a folder of its own in each of
+    them, which it writes anew if it is repeated after a failure, so no table loses or repeats
+    rows, wherever the failure came.  ``partition_by`` holds for the tables that have these columns.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = parse(batch).persist()
+        try:
+            for path, output in outputs(rows).items():
+                parts = [c for c in partition_by if c in output.columns]
+                output.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    return _start(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
+
+
+def device_locations(
+    messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Flatten location updates into a table partitioned by ingestion date,
-    and quarantine payloads that are not valid JSON objects.  Two queries
-    over the same source, each with its own checkpoint and exactly-once file
-    sink."""
-    from paneflow.plans.device import flattened
+    and quarantine payloads that are not valid JSON objects."""
     from paneflow.functions.feeds import with_device_fields
+    from paneflow.plans.device import flat_fields
 
-    rows = flattened(messages, F.current_date())
-    bad = with_device_fields(messages).where(~F.col("json_ok")).select(
-        "seq", "arrival_ts", F.col("value").cast("string").alias("raw")
-    )
-    q1 = append_files(rows, table_path, checkpoint, partition_by=["ingest_date"], trigger=trigger)
-    q2 = append_files(bad, quarantine_path, quarantine_checkpoint, trigger=trigger)
-    return q1, q2
+    def outputs(parsed: DataFrame) -> dict[str, DataFrame]:
+        return {
+            table_path: flat_fields(parsed, F.current_date()),
+            quarantine_path: parsed.where(~F.col("json_ok")).select(
+                "seq", "arrival_ts", F.col("value").cast("string").alias("raw")),
+        }
+
+    return write_parsed(messages, with_device_fields, outputs, checkpoint, trigger, ["ingest_date"])
 
 
 def updates_by_batch(

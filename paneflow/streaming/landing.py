@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paneflow.functions.feeds import GAME_FIELDS, LOCATION_UPDATE, STORE_FIELDS, with_device_fields, with_game_fields, with_store_fields
 from paneflow.functions.text import strip_ws
 from paneflow.sources.tables import with_envelope
+from paneflow.streaming.jobs import write_parsed
 
 LOADED, REJECTED, IGNORED = "loaded", "rejected", "ignored"
 
@@ -79,22 +80,18 @@ def land(records: DataFrame, root: str, checkpoint: str, trigger: dict | None =
     are rejected.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = classified(batch).persist()
+    def outputs(rows: DataFrame) -> dict[str, DataFrame]:
         place = ["topic", "partition", "seq"]
-        outputs = {
+        tables = {
             "ledger": rows.select(*place, F.col("sent_ts").alias("event_ts"), "status"),
             "quarantine": rows.where(F.col("status") == REJECTED).select(*place, F.col("payload").alias("raw")),
         }
         for topic, (_, _, columns) in FEEDS.items():
             loaded = rows.where((F.col("topic") == topic) & (F.col("status") == LOADED))
-            outputs[topic] = loaded.select("partition", "seq", *columns(F.col(topic)), "arrival_ts")
-        for name, output in outputs.items():
-            output.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
-        rows.unpersist()
+            tables[topic] = loaded.select("partition", "seq", *columns(F.col(topic)), "arrival_ts")
+        return {f"{root}/{name}": table for name, table in tables.items()}
 
-    stream = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return stream.trigger(**(trigger or {"availableNow": True})).start()
+    return write_parsed(records, classified, outputs, checkpoint, trigger)
 
 
 def landed(spark: SparkSession, root: str, table: str) -> DataFrame:

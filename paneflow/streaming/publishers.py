@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paneflow.plans import game, retail
 from paneflow.sources.sinks import as_messages
 from paneflow.streaming import jobs
+from paneflow.streaming.panes import labelled_panes
 
 
 #: Outputs that are published again when late events change them.
@@ -41,6 +42,11 @@ def retail_profit_by_publish_time(messages: DataFrame) -> dict[str, DataFrame]:
     return retail_profit(messages, by_publish_time=True)
 
 
+def retail_profit_panes(messages: DataFrame) -> dict[str, DataFrame]:
+    """Profit per category and 20-second window in panes that say whether they are early, on time or late."""
+    return {"panes": as_messages(labelled_panes(retail.profit_sales(messages)))}
+
+
 def game_scores(messages: DataFrame) -> dict[str, DataFrame]:
     """Running battle counts after every tenth battle of a player and of a team."""
     battles = game.battles(messages)

@@ -72,7 +72,7 @@ def test_every_publisher_runs_on_a_broker(spark, scratch, name):
 
 def test_device_table_from_a_broker(spark, scratch):
     records(spark, [("d", 1, EVENT.format("DEVICE_LOCATION_UPDATE", '{"locationId":"a"}'), []), ("d", 2, "{", [])]).write.parquet(f"{scratch}/broker")
-    jobs.wait(jobs.device_locations(with_envelope(stream_of(spark, f"{scratch}/broker")), *[f"{scratch}/{n}" for n in ("t", "ct", "q", "cq")]))
+    jobs.wait(jobs.device_locations(with_envelope(stream_of(spark, f"{scratch}/broker")), *[f"{scratch}/{n}" for n in ("t", "q", "c")]))
     assert spark.read.parquet(f"{scratch}/t").count() == spark.read.parquet(f"{scratch}/q").count() == 1
 
 

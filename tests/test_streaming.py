@@ -4,6 +4,7 @@ checkpoints without losing or repeating output."""
 import os
 
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paneflow.plans import device, game, retail
@@ -91,17 +92,45 @@ def test_device_locations_stream_equals_batch(spark, scratch):
     for f in files:
         os.link(f, os.path.join(feed, os.path.basename(f)))
     stream = spark.readStream.schema(schema).parquet(feed)
-    paths = [os.path.join(scratch, p) for p in ("t", "tc", "q", "qc")]
+    paths = [os.path.join(scratch, p) for p in ("t", "q", "c")]
     jobs.wait(jobs.device_locations(stream, *paths))
     got = spark.read.parquet(paths[0])
     assert got.select("ingest_date").distinct().count() == 1
     cols = device.LOCATION_COLUMNS
     want = device.device_locations(spark, sf_dir("sf0.001")).select(*cols)
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-    bad = spark.read.parquet(paths[2]).count()
+    bad = spark.read.parquet(paths[1]).count()
     assert bad == device.device_message_rejects(spark, sf_dir("sf0.001")).where("reason = 'bad_json'").count()
 
 
+def test_failure_between_two_outputs_neither_loses_nor_repeats_rows(spark, scratch):
+    feed, first, second, checkpoint = (os.path.join(scratch, p) for p in ("feed", "first", "second", "checkpoint"))
+    parsed, failing = [], [True]
+
+    def parse(batch):
+        parsed.append(batch)
+        return batch.withColumn("even", F.col("id") % 2 == 0)
+
+    def outputs(rows):
+        found = {first: rows.where("even"), second: rows.where("not even")}
+        # Made up for the test: the run ends after the first table is written.
+        return {first: found[first], second: rows.where(F.raise_error(F.lit("lost")).isNull())} if failing[0] else found
+
+    for start in (0, 50):
+        spark.range(start, start + 50).write.mode("append").parquet(feed)
+        failing[0] = start == 50
+        for _ in range(2):
+            query = jobs.write_parsed(spark.readStream.schema("id long").parquet(feed), parse, outputs, checkpoint)
+            try:
+                jobs.wait(query)
+            except StreamingQueryException:
+                assert failing[0]
+                failing[0] = False
+    assert sorted(r.id for r in spark.read.parquet(first).collect()) == list(range(0, 100, 2))
+    assert sorted(r.id for r in spark.read.parquet(second).collect()) == list(range(1, 100, 2))
+    assert len(parsed) == 3  # one parse a batch, and one for the repeated batch
+
+
 def test_session_stream_equals_batch(spark, scratch):
     src = sf_dir("sf0.001")
     msgs = read_table(spark, src, "game_messages")
