@@ -5,6 +5,7 @@ import os
 from pyspark.sql import types as T
 
 from paneflow.__main__ import main
+from paneflow.session import full_address, new_run_dir, remove_own
 from paneflow.sources import text
 from tests.conftest import sf_dir
 
@@ -58,3 +59,12 @@ def test_command_line_stream_relay_reruns_without_repeats(spark, scratch):
 
     want = sorted(bytes(r.value) for r in read_table(spark, sf_dir("sf0.001"), "game_messages").collect())
     assert sorted(bytes(r.value) for r in spark.read.parquet(out).collect()) == want
+
+
+def test_a_folder_without_a_scheme_lies_in_the_default_storage(spark, scratch):
+    assert full_address(spark, scratch) == f"file:{scratch}" == full_address(spark, f"file:{scratch}")
+    assert full_address(spark, "somewhere").startswith("file:/")
+    run = new_run_dir(spark, "test")
+    assert run.startswith("file:/") and os.path.isdir(run.removeprefix("file:"))
+    remove_own(spark, run)
+    assert not os.path.exists(run.removeprefix("file:"))
