@@ -32,6 +32,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from paneflow.session import full_address
+
 SCHEMA = (
     "type string, record_id string, refers_to string, target_uri string, date string, payload_digest string, "
     "payload_length long, payload binary"
@@ -271,7 +273,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id") -> None:
         name(key).alias("record_id"), name("original").alias("refers_to"), F.col("url").alias("target_uri"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), "payload",
     )
-    rows.write.format("warc").mode("append").save(folder)
+    rows.write.format("warc").mode("append").save(full_address(pages.sparkSession, folder))
 
 
 def read_archives(spark, folder: str, columns: str = SCHEMA) -> DataFrame:
@@ -280,7 +282,7 @@ def read_archives(spark, folder: str, columns: str = SCHEMA) -> DataFrame:
     spark.dataSource.register(WarcSource)
     if spark.conf.get("spark.sql.python.filterPushdown.enabled", "false") != "true":
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").schema(columns).load(folder)
+    return spark.read.format("warc").schema(columns).load(full_address(spark, folder))
 
 
 def page_number(record_id) -> "F.Column":
