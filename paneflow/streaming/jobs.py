@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paneflow.operators.panes import DEFAULT_BLOCK
+from paneflow.session import remove_own
 from paneflow.sources.sinks import as_messages
 
 
@@ -346,17 +347,26 @@ def first_delay_panes(
 
 
 def latest_positions_stream(
-    messages: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None, keep: int = 5
 ) -> StreamingQuery:
     """Keep the device position table current from a stream of device
     events: every micro-batch's latest update per device is merged into the
     versioned table under ``table_root``.  Taking the later of two updates
     is idempotent, so a batch replayed after a failure leaves the table as
-    it was."""
+    it was.
+
+    Of the versions that this query writes, the latest ``keep`` stay for readers that have opened
+    them; those of earlier runs are left alone."""
     from paneflow.plans.device import latest_positions, located, merge_latest_positions
 
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
+    written: list[str] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_positions(batch.sparkSession, latest_positions(located(batch)), table_root)
+        written.append(merge_latest_positions(batch.sparkSession, latest_positions(located(batch)), table_root))
+        if len(written) > keep:
+            remove_own(batch.sparkSession, written.pop(0))
 
     w = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _start(w, trigger).start()

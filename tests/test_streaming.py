@@ -238,3 +238,17 @@ def test_latest_positions_stream_equals_batch(spark, scratch):
     got = sorted(map(tuple, spark.read.parquet(path).select(*device.POSITION_COLUMNS).collect()), key=repr)
     want = sorted(map(tuple, device.device_latest_positions(spark, sf_dir("sf0.001")).collect()), key=repr)
     assert got == want
+
+
+def test_position_stream_keeps_its_latest_versions_and_those_of_earlier_runs(spark, scratch):
+    files, feed, schema = staged_feed(spark, "device_messages", scratch, parts=5)
+    root, checkpoint = os.path.join(scratch, "positions"), os.path.join(scratch, "checkpoint")
+    for part in (files[:1], files[1:]):
+        for file in part:
+            os.link(file, os.path.join(feed, os.path.basename(file)))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed)
+        jobs.wait(jobs.latest_positions_stream(stream, root, checkpoint, keep=2))
+    assert sorted(os.listdir(root)) == [f"version={n:08d}" for n in (1, 4, 5)]
+    got = spark.read.parquet(device.current_version(spark, root)[1]).select(*device.POSITION_COLUMNS)
+    want = device.device_latest_positions(spark, sf_dir("sf0.001"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
