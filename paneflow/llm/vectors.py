@@ -27,6 +27,18 @@ def whole_numbers(embedding: Column, scale: int = 256) -> Column:
     return F.when(fine, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
 
+def _packed(vectors: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as hold them all."""
+    low, high = vectors.min(), vectors.max()
+    kind = next(t for t in ("<i1", "<i2", "<i4", "<i8") if np.iinfo(t).min <= low and high <= np.iinfo(t).max)
+    return vectors.astype(kind).tobytes()
+
+
+def _unpacked(data: bytes, rows: int, width: int) -> np.ndarray:
+    """The vectors of :func:`_packed` as 64-bit numbers."""
+    return np.frombuffer(data, f"<i{len(data) // (rows * width)}").reshape(rows, width).astype(np.int64)
+
+
 def _blocks(size: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of (id, vector) as blocks of equally long vectors."""
@@ -34,7 +46,7 @@ def _blocks(size: int):
 
         def block(width: int) -> pa.RecordBatch:
             ids, vectors = (np.concatenate(x) for x in zip(*waiting.pop(width), strict=True))
-            columns = [pa.array([width]), pa.array([ids.tobytes()]), pa.array([vectors.tobytes()])]
+            columns = [pa.array([width]), pa.array([ids.tobytes()]), pa.array([_packed(vectors)])]
             return pa.RecordBatch.from_arrays(columns, names=["width", "ids", "vectors"])
 
         for batch in batches:
@@ -91,8 +103,8 @@ def _search(k: int):
             for row in range(batch.num_rows):
                 width, query_ids, queries, ids, vectors = (c[row].as_py() for c in batch.columns)
                 query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
-                queries = np.frombuffer(queries, np.int64).reshape(-1, width)
-                file = ApproximationFile(ids, np.frombuffer(vectors, np.int64).reshape(-1, width))
+                queries = _unpacked(queries, len(query_ids), width)
+                file = ApproximationFile(ids, _unpacked(vectors, len(ids), width))
                 # score = q.(low + step * cell) + q.rest, with 0 <= rest < step
                 exact = queries.astype(float)
                 upper = exact @ file.low + np.maximum(exact, 0) @ (file.step - 1)
@@ -133,7 +145,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         "width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))).alias("slot"),
     )
-    pairs = asked.join(stored, ["slot", "width"]).select("width", "query_ids", "queries", "ids", "vectors")
+    # Spark's size estimate leaves out that the queries are repeated, so it would broadcast them.
+    pairs = asked.join(stored.hint("merge"), ["slot", "width"]).select("width", "query_ids", "queries", "ids", "vectors")
     found = pairs.mapInArrow(_search(k), "query_id long, score long, vec_id long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

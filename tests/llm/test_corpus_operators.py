@@ -102,6 +102,20 @@ def test_repeated_and_empty_vectors(spark):
     assert [tuple(r) for r in got] == [(1, n + 1, i, i + 1) for n, i in enumerate([8, 7, 6, 5, 4])]
 
 
+def test_repeated_queries_are_not_broadcast(spark):
+    table = spark.range(1, 9).selectExpr("id", "array(id, 1L) as vector")
+    got = vectors.top_inner_products(table, table)
+    assert got.count() == 40
+    got.collect()
+    assert "BroadcastExchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("top", [1, 127, 128, 2**15, 2**31, 2**62])
+def test_packed_vectors_keep_their_numbers(top):
+    table = np.array([[top, -top], [0, 1], [-top - 1, 5]])
+    assert (vectors._unpacked(vectors._packed(table), 3, 2) == table).all()
+
+
 PAGES = "page_id long, url string, payload binary, digest string"
 
 
