@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paneflow.operators.panes import DEFAULT_BLOCK
-from paneflow.session import remove_own
+from paneflow.session import new_run_dir, remove_own
 from paneflow.sources.sinks import as_messages
 
 
@@ -63,19 +63,25 @@ def write_parsed(
 ) -> StreamingQuery:
     """Parse every batch of a stream once and write several tables from it.
 
+    The parsed rows wait in files of the shared folder until the tables are written.  A task
+    then reads a bounded part of them and only the columns that its table needs.
+
     ``outputs`` gives the rows for each folder.  A batch has a folder of its own in each of
     them, which it writes anew if it is repeated after a failure, so no table loses or repeats
     rows, wherever the failure came.  ``partition_by`` holds for the tables that have these columns.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = parse(batch).persist()
+        spark, parsed = batch.sparkSession, parse(batch)
+        folder = new_run_dir(spark, "batches")
         try:
+            parsed.write.parquet(f"{folder}/rows")
+            rows = spark.read.schema(parsed.schema).parquet(f"{folder}/rows")
             for path, output in outputs(rows).items():
                 parts = [c for c in partition_by if c in output.columns]
                 output.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch_id={batch_id}")
         finally:
-            rows.unpersist()
+            remove_own(spark, folder)
 
     return _start(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
 

@@ -131,6 +131,22 @@ def test_failure_between_two_outputs_neither_loses_nor_repeats_rows(spark, scrat
     assert len(parsed) == 3  # one parse a batch, and one for the repeated batch
 
 
+def test_outputs_read_parsed_rows_from_files_that_go_with_the_batch(spark, scratch):
+    feed, table, checkpoint = (os.path.join(scratch, p) for p in ("feed", "table", "checkpoint"))
+    spark.range(50).coalesce(1).write.parquet(feed)
+    kept, files = [], []
+
+    def outputs(rows):
+        kept.append(rows.storageLevel.useMemory)
+        files.extend(rows.inputFiles())
+        return {table: rows}
+
+    jobs.wait(jobs.write_parsed(spark.readStream.schema("id long").parquet(feed), lambda batch: batch, outputs, checkpoint))
+    assert spark.read.parquet(table).count() == 50
+    assert kept == [False]
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
+
+
 def test_session_stream_equals_batch(spark, scratch):
     src = sf_dir("sf0.001")
     msgs = read_table(spark, src, "game_messages")
