@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import normalize
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,20 @@ def _ends_in_letter(word: str) -> bool:
     return word[-1:].isalpha() and (word.isascii() or normalize("NFC", word).lower()[-1].isalpha())
 
 
+class _Letters(dict):
+    """Letters as the tokenizer's model gets them within a word; None where words would be parted."""
+
+    def __init__(self, tokenizer):
+        self.normalizer, self.parts = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def __missing__(self, letter: str) -> str | None:
+        normal = self.normalizer.normalize_str(letter) if self.normalizer else letter
+        parts = self.parts.pre_tokenize_str(f"a{normal}a") if self.parts else []
+        whole = parts[0][0] if len(parts) == 1 else ""
+        found = self[letter] = whole[1:-1] if len(whole) > 2 and whole[0] == whole[-1] == "a" else None
+        return found
+
+
 class _Words(dict):
     """The token ids of a word as little-endian 32-bit numbers, worked out on first use."""
 
@@ -49,11 +63,21 @@ class _Words(dict):
         # their words can be encoded one by one; for others texts are encoded whole.
         alone = b"".join(map(self.encode, ["ab", "cd", "."]))
         self.by_word = self.encode("Ab  cd.") == alone == self.encode("ab\ncd .")
+        self.model, self.letters = self.tokenizer.model, _Letters(self.tokenizer)
+        self.added = any(x.content.isalpha() for x in self.tokenizer.get_added_tokens_decoder().values())
 
     def encode(self, text: str) -> bytes:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
         return np.array(found.ids, "<u4").tobytes()
 
+    def encode_word(self, word: str) -> bytes:
+        """The same as :meth:`encode`; words of letters only go straight to the model."""
+        if word.isalpha() and not self.added and is_normalized("NFC", word):
+            letters = [self.letters[c] for c in word]
+            if None not in letters:
+                return np.array([x.id for x in self.model.tokenize("".join(letters))], "<u4").tobytes()
+        return self.encode(word)
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS:
             self.clear()
@@ -62,7 +86,7 @@ class _Words(dict):
         elif word.isascii() and word.isalpha() and not word.islower():
             found = self[word.lower()]
         else:
-            found = self.encode(word)
+            found = self.encode_word(word)
         self[word] = found
         return found
 

@@ -20,6 +20,15 @@ def test_words_have_the_tokens_of_the_whole_text():
     assert [t for t in texts if words.text(t) != words.encode(t)] == []
 
 
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    words = packing._Words(PATH)
+    plain = ["straße", "Enfermera", "ΣΑΣ", "ἀρχή", "中文", "слово"]
+    want = [words.encode(w) for w in plain]
+    monkeypatch.setattr(words, "encode", lambda text: b"whole")
+    assert [words.text(w) for w in plain] == want
+    assert words.text("e\u0301te") == words.text("x2") == b"whole"
+
+
 def test_short_texts_need_no_padding(spark):
     docs = spark.createDataFrame([(i, "so it") for i in range(5000)], "doc_id long, text string").coalesce(1)
     pieces = packing.pack_examples(docs, PATH).collect()
