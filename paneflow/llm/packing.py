@@ -222,6 +222,8 @@ def pack_examples(
                     packer.fill(limits[0])
                 if len(packer.pieces) >= 2000:
                     yield packer.rows(kind)
+        # The process lives on and runs tasks of other jobs, which need the memory.
+        words.clear()
         if packer:
             packer.finish()
             yield packer.rows(kind)

@@ -4,6 +4,8 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from paneflow.llm import language, packing
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
@@ -44,5 +46,16 @@ def test_short_texts_need_no_padding(spark):
     assert len(lengths) < 40
 
 
+def test_no_words_stay_in_memory_after_a_task(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('word ', hex(id)) AS text")
+    assert packing.pack_examples(docs, PATH).agg({"length": "sum"}).first()[0] > 8000
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"id": [len(packing._words(PATH))]})
+
+    assert {r.id for r in spark.range(100).mapInArrow(remembered, "id long").collect()} == {0}
+
+
 def test_numerals_are_in_no_language():
     assert language.letters("½ ² ①") == b"" and language.letters("x²") != b""
